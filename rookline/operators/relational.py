@@ -167,8 +167,8 @@ def approx_distinct(
     exact = (
         df.join(small, on=[df[k].eqNullSafe(small[k]) for k in keys], how="left_semi")
         .where(F.col(column).isNotNull())
-        .groupBy(*keys, column)
-        .agg()
+        .select(*keys, column)
+        .distinct()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
