@@ -13,6 +13,7 @@ from rookline.functions.columns import (
     parse_json,
     round_half_up,
     snapshot_time,
+    strip_whitespace,
     utc_date,
     utc_day_start,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "parse_json",
     "round_half_up",
     "snapshot_time",
+    "strip_whitespace",
     "utc_date",
     "utc_day_start",
 ]

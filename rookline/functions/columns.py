@@ -89,13 +89,18 @@ def build_url(base: str, key: Column | str, suffix: str = "") -> Column:
     return F.concat(*parts)
 
 
+def strip_whitespace(text: Column | str) -> Column:
+    """The text without leading and trailing white space (spaces, tabs, newlines)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def is_json_object(body: Column | str) -> Column:
     """True when the text, trimmed, is one complete JSON object.
 
     json_object_keys is null for invalid JSON, arrays and scalars; the closing
     brace check rejects an object followed by trailing text.
     """
-    trimmed = F.trim(_col(body))
+    trimmed = strip_whitespace(body)
     return F.coalesce(F.json_object_keys(trimmed).isNotNull() & trimmed.endswith("}"), F.lit(False))
 
 
@@ -105,7 +110,7 @@ def parse_json(body: Column | str, schema: T.StructType) -> Column:
     A field whose value does not fit its declared type is null on its own; the
     other fields of the record are kept.
     """
-    return F.from_json(F.trim(_col(body)), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(strip_whitespace(body), schema, {"mode": "PERMISSIVE"})
 
 
 def encode_json(columns: Iterable[str]) -> Column:
