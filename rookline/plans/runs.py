@@ -161,11 +161,17 @@ def country_leader_history(spark: SparkSession, root: str) -> DataFrame:
 
     incremental_silver(spark, profiles, stats, f"{work}/silver", on_run=record)
     per_data_run = spark.read.parquet(f"{leaders_path}/at_*")
-    # Each crawl run takes the leaders of the latest data run at or before it.
-    data_runs = per_data_run.select(F.col("run_id").alias("_data_run")).distinct()
-    as_of = runs.select("run_id").join(data_runs, F.col("_data_run") <= F.col("run_id"), "inner").groupBy("run_id").agg(
-        F.max("_data_run").alias("_data_run")
+    # Each crawl run takes the leaders of the latest data run at or before it:
+    # mark data runs on the (small) run list and carry the mark forward.
+    data_runs = per_data_run.select("run_id").distinct().withColumn("_mark", F.col("run_id"))
+    run_list = runs.select("run_id").unionByName(data_runs.select("run_id")).distinct()
+    carried = run_list.join(data_runs, "run_id", "left").select(
+        "run_id",
+        F.last("_mark", ignorenulls=True)
+        .over(Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_data_run"),
     )
+    as_of = carried.join(runs.select("run_id"), "run_id", "left_semi").where(F.col("_data_run").isNotNull())
     joined = as_of.join(per_data_run.withColumnRenamed("run_id", "_data_run"), "_data_run", "inner")
     w = Window.partitionBy("country").orderBy("run_id")
     prev = F.lag("top_player_name").over(w)
