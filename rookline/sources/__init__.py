@@ -10,7 +10,7 @@ from rookline.sources.storage import (
     write_json_lines,
     write_parquet,
 )
-from rookline.sources.tables import fresh_dir, read_table, shared_dir, table_path
+from rookline.sources.tables import fresh_dir, read_table, shared_dir, stored, table_path
 
 __all__ = [
     "dense_index",
@@ -20,6 +20,7 @@ __all__ = [
     "scan_json",
     "scan_parquet",
     "shared_dir",
+    "stored",
     "table_path",
     "write_json_arrays",
     "write_json_batches",
