@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookline.llm.texts import in_groups
 from rookline.sources import fresh_dir, read_table
 
 #: A block is closed once it holds this many ids; a document is never split.
 BLOCK_IDS = 1_000_000
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
-#: Visible characters with the white space before them: no pre-token spans two of these.
-RUN = re.compile(r"\s*\S+|\s+")
+#: Words whose ids a process remembers before it starts anew.
+REMEMBERED = 700_000
+#: Letters and digits with the white space and the symbols before them.
+RUN = re.compile(r"\s*+(?:[^\w\s]|_)*+[^\W_]*+")
 #: White space to ``re``, but not to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -62,38 +65,41 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class WordEncoder:
     """Ids of whole texts by the tokenizers library, encoding each distinct word once.
 
-    A word is a run of visible characters with the white space before it. No
-    pre-token crosses from a visible character into white space, so the ids of a
-    text are those of its words in order.
+    A word here is a run of letters and digits with the white space and symbols
+    before it. No pre-token goes on from a letter or digit into a symbol, nor from
+    anything visible into white space, so the ids of a text are those of its words
+    in order. The tokenizer is built, and words are remembered, once per process.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.definition = definition
+        self.tokenizer = None
         self.known: dict[str, bytes] = {}
 
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition, "tokenizer": None, "known": {}}
+
     def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        if self.tokenizer is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
+
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+            yield array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids per text."""
-        out = []
-        for text in texts:
-            if SEPARATORS.search(text):
-                out += self._encoded([text])
-                continue
-            words = RUN.findall(text)
-            if new := [w for w in set(words) if w not in self.known]:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self._encoded(new)))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        """Unsigned 32-bit ids per text."""
+        words = [[] if SEPARATORS.search(t) else RUN.findall(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        new = [w for w in set(chain.from_iterable(words)) if w not in known]
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            known.update(zip(part, self._encoded(part)))
+        return [b"".join(map(known.__getitem__, w)) if w else next(self._encoded([t])) for w, t in zip(words, texts)]
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -106,7 +112,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, key:
 
     width = bits_for(max(end_id + 1, Tokenizer.from_str(definition).get_vocab_size()))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(WordEncoder(definition))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
@@ -115,7 +121,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, key:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, end = WordEncoder(shared.value), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
+        encoder, shard, end = shared.value, TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         first, held, keys, offsets, parts = 0, 0, [], [], []
 
         def block() -> pa.RecordBatch:
@@ -126,9 +132,9 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, key:
             return pa.RecordBatch.from_pylist([row], schema=pa.schema(types))
 
         for batch in batches:
-            texts = batch.column(1)
-            for i, name in enumerate(batch.column(0).to_pylist()):
-                ids = encoder.encode([texts[i].as_py()])[0] + end
+            names = iter(batch.column(0).to_pylist())
+            encoded = (ids + end for group in in_groups(batch.column(1).to_pylist()) for ids in encoder.encode(group))
+            for name, ids in zip(names, encoded):
                 keys.append(name)
                 offsets.append(held)
                 parts.append(ids)
