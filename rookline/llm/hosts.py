@@ -75,7 +75,8 @@ def _shrunk(children: DataFrame, parents: DataFrame | None, parent: str) -> Data
         F.sum(F.col("n") * coin).alias("most"),
     ).first()
     excess, room = (spread["seen"] or 0) - (spread["least"] or 0), (spread["most"] or 0) - (spread["least"] or 0)
-    rho = min(0.99, max(0.01, excess / room)) if room > 0 else 0.01
+    # Between 2 and 99 pages: a single page never outweighs the prior.
+    rho = min(1 / 3, max(0.01, excess / room)) if room > 0 else 0.01
     strength = 1 / rho - 1
     return joined.withColumn("mean", (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)).withColumn(
         "weight", F.col("n") + F.lit(strength)

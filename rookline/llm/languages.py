@@ -104,6 +104,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
                 for i in range(len(padded) - size + 1):
                     found[x][padded[i : i + size]] += n
         model.grams.append(_add_entries(model, found, MODEL_GRAMS))
+    model.grams[1].pop(" ")  # the edge of a word alone says nothing
     return model
 
 
