@@ -95,22 +95,31 @@ def strip_whitespace(text: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text, trimmed, is one complete JSON object.
+    """True when the text, trimmed, is one complete JSON object and nothing else.
 
-    json_object_keys is null for invalid JSON, arrays and scalars; the closing
-    brace check rejects an object followed by trailing text.
+    The text is parsed as the only element of an array, so trailing text, a second
+    object or a missing brace makes the array invalid or longer than one.
     """
     trimmed = strip_whitespace(body)
-    return F.coalesce(F.json_object_keys(trimmed).isNotNull() & trimmed.endswith("}"), F.lit(False))
+    inside = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(inside) == 1) & trimmed.startswith("{") & F.json_object_keys(trimmed).isNotNull(), F.lit(False))
 
 
 def parse_json(body: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text with a declared schema.
 
     A field whose value does not fit its declared type is null on its own; the
-    other fields of the record are kept.
+    other fields of the record are kept. A string field takes only JSON strings,
+    not the text of a number, a boolean or an object.
     """
-    return F.from_json(strip_whitespace(body), schema, {"mode": "PERMISSIVE"})
+    text = strip_whitespace(body)
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    document = F.try_parse_json(text)
+    for field in schema:
+        if isinstance(field.dataType, T.StringType):
+            kind = F.schema_of_variant(F.try_variant_get(document, f"$.{field.name}", "variant"))
+            parsed = parsed.withField(field.name, F.when(kind == "STRING", parsed[field.name]))
+    return parsed
 
 
 def encode_json(columns: Iterable[str]) -> Column:

@@ -82,23 +82,22 @@ def landed_documents(responses: DataFrame) -> DataFrame:
 def land_bronze(spark: SparkSession, responses: DataFrame, output_root: str, run_id: int | None = None) -> tuple[str, str]:
     """Write landed documents (JSON Lines by run and endpoint) and rejects.
 
-    With ``run_id`` only that run is landed, and its partitions alone are
-    replaced. Returns the landed and rejects paths.
+    With ``run_id`` only that run is landed, and its folders are replaced whole:
+    nothing of an earlier attempt stays, even where the new one has no rows.
+    Without it the layer is written anew for all runs in ``responses``. Returns the
+    landed and rejects paths.
     """
     if not output_root:
         raise ValueError("an output root must be configured before landing")
-    if run_id is not None:
-        responses = responses.where(F.col("run_id") == run_id)
     landed_path = f"{output_root.rstrip('/')}/bronze/documents"
     rejects_path = f"{output_root.rstrip('/')}/bronze/rejects"
-    write_json_lines(landed_documents(responses), landed_path, partition_by=["run_id", "endpoint"])
-    (
-        rejected_responses(responses)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(rejects_path)
-    )
+    if run_id is None:
+        write_json_lines(landed_documents(responses), landed_path, partition_by=["run_id", "endpoint"], whole=True)
+        rejected_responses(responses).write.mode("overwrite").partitionBy("run_id").parquet(rejects_path)
+    else:
+        one = responses.where(F.col("run_id") == run_id)
+        write_json_lines(landed_documents(one).drop("run_id"), f"{landed_path}/run_id={run_id}", partition_by=["endpoint"], whole=True)
+        rejected_responses(one).drop("run_id").write.mode("overwrite").parquet(f"{rejects_path}/run_id={run_id}")
     return landed_path, rejects_path
 
 

@@ -147,38 +147,14 @@ def strictly_below_counts(df: DataFrame, keys: Sequence[str], value: str) -> Dat
     return value_counts_cumulative(df, keys, value).select(*keys, value, "below", "n")
 
 
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Estimated distinct count of ``column`` per group, exact for small groups.
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct count of ``column`` per group, in one pass.
 
-    One cheap HyperLogLog pass estimates every group. Groups whose estimate is
-    under ``exact_below`` (far above the largest count that must be exact, given
-    the sketch's relative error) are recounted exactly from only their rows,
-    deduplicated map-side first. Large groups keep the sketch estimate.
+    A Theta sketch keeps up to 2**log_entries hashes: below that a count is exact,
+    beyond it the standard error is about 1/sqrt(2**log_entries), 0.8 % by default.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, on=[df[k].eqNullSafe(small[k]) for k in keys], how="left_semi")
-        .where(F.col(column).isNotNull())
-        .select(*keys, column)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = est.join(exact, on=[est[k].eqNullSafe(exact[k]) for k in keys], how="left")
-    return joined.select(
-        *[est[k].alias(k) for k in keys],
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0).cast("long")))
-        .otherwise(F.col("_est"))
-        .alias(out),
-    )
+    counted = df.groupBy(*keys).agg(F.theta_sketch_agg(F.col(column), log_entries).alias("_sketch"))
+    return counted.select(*keys, F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias(out))
 
 
 def with_previous(

@@ -1,8 +1,7 @@
 """Identity resolution and models over the player tables.
 
 - Identities: usernames and player ids linked through renames form connected
-  components, found by distributed min-label propagation (two aggregates per
-  round, lineage cut with checkpoints).
+  components, found by graph contraction without a limit on rounds.
 - Title classifier: a random forest (Spark ML, trained on executors) that
   predicts a player's title from ratings and game records; evaluated on a
   held-out split chosen by a hash of the player id.
@@ -19,42 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookline.functions import is_blank, mode_leaf
+from rookline.operators.components import connected_components
 from rookline.plans.history import latest_snapshots, rating_history
 from rookline.plans.profiles import player_directory
 from rookline.schemas import MODES, TITLE_CODES
-from rookline.sources import read_table, shared_dir
+from rookline.sources import read_table, stored
 
-MAX_ROUNDS = 100
 
-
-def identity_components(profiles: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_components(profiles: DataFrame) -> DataFrame:
     """Connected identities of usernames and player ids (one row per username).
 
-    Labels start as each username's smallest player_id and are propagated
-    username -> player -> username as minima until no label changes.
+    Player ids that share a username are linked; a chain of renames of any length
+    ends up in one component, named by its smallest player id.
     """
-    spark = profiles.sparkSession
-    shared_dir(spark)
-    edges = (
-        profiles.where(F.col("player_id").isNotNull() & ~is_blank("username"))
-        .select("player_id", "username")
-        .distinct()
-        .checkpoint()
+    named = stored(
+        profiles.where(F.col("player_id").isNotNull() & ~is_blank("username")).select("player_id", "username").distinct(), "identities"
     )
-    labels = edges.groupBy("username").agg(F.min("player_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_player = edges.join(labels, "username").groupBy("player_id").agg(F.min("label").alias("label"))
-        updated = edges.join(by_player, "player_id").groupBy("username").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "username").where(F.col("label") != F.col("_old")).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identities did not settle within {max_rounds} rounds")
-    ids = edges.join(labels, "username").select("label", "player_id").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
-    names = labels.groupBy("label").agg(F.count(F.lit(1)).alias("usernames"))
-    return labels.join(ids, "label").join(names, "label").select(
-        "username", F.col("label").alias("component_id"), "ids", "usernames"
+    first = stored(named.groupBy("username").agg(F.min("player_id").alias("first")), "first-ids")
+    members = connected_components(named.join(first, "username").select("player_id", "first"))
+    ids = members.groupBy("component").agg(F.count(F.lit(1)).alias("ids"))
+    labels = stored(first.join(members.withColumnRenamed("node", "first"), "first").select("username", "component"), "identity-labels")
+    names = labels.groupBy("component").agg(F.count(F.lit(1)).alias("usernames"))
+    return labels.join(ids, "component").join(names, "component").select(
+        "username", F.col("component").alias("component_id"), "ids", "usernames"
     )
 
 

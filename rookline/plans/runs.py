@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookline.ingest.landing import land_bronze
 from rookline.operators import pick_one
 from rookline.plans.crawl import effective_runs
 from rookline.plans.gold import country_summary, publish_gold
@@ -270,15 +269,15 @@ def daily_refresh(
     tables_root: str,
     output_root: str,
     run_date=None,
-    backfill: bool = True,
+    backfill: bool = False,
 ) -> DataFrame:
     """Land, build silver and gold, and publish for one run date.
 
     Configuration is validated before any work. Bronze is JSON Lines
-    partitioned by run date, so a rerun replaces only the dates it lands
-    (every counted date up to D with ``backfill``, else D alone). Silver and
-    gold are overwritten whole and the gold table is republished, so running
-    twice, or again after a stop, leaves the layers as one clean run would.
+    partitioned by run date; only the folder of D is replaced, and it is replaced
+    whole, so a stopped run leaves nothing behind even if its rerun landed no rows.
+    ``backfill`` lands all earlier dates first, for a new output folder. Silver and
+    gold are overwritten whole from the runs that count.
     """
     if not tables_root or not output_root:
         raise ValueError("tables_root and output_root must both be configured")
@@ -286,15 +285,16 @@ def daily_refresh(
     if run_date is None:
         run_date = runs.agg(F.max("run_date")).first()[0]
     counted = counted_runs(runs, run_date)
-    land_dates = counted if backfill else counted.where(F.col("run_date") == F.lit(run_date))
-    profiles = read_table(spark, tables_root, "profiles").join(land_dates, "run_id", "inner")
-    stats = read_table(spark, tables_root, "stats_snapshots").join(land_dates, "run_id", "inner")
     out = output_root.rstrip("/")
-    write_json_lines(profiles, f"{out}/bronze/profiles", partition_by=["run_date"])
-    write_json_lines(stats, f"{out}/bronze/stats", partition_by=["run_date"])
-    kept_dates = counted.select("run_date").distinct()
-    bronze_profiles = scan_json(spark, f"{out}/bronze/profiles", _with_run_date(PROFILE), "lines").join(kept_dates, "run_date", "left_semi")
-    bronze_stats = scan_json(spark, f"{out}/bronze/stats", _with_run_date(STATS_SNAPSHOT), "lines").join(kept_dates, "run_date", "left_semi")
+    for table, layer in (("profiles", "profiles"), ("stats_snapshots", "stats")):
+        rows = read_table(spark, tables_root, table).join(counted, "run_id", "inner")
+        if backfill:
+            write_json_lines(rows.where(F.col("run_date") < F.lit(run_date)), f"{out}/bronze/{layer}", partition_by=["run_date"])
+        today = rows.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+        write_json_lines(today, f"{out}/bronze/{layer}/run_date={run_date}", whole=True)
+    counted_ids = counted.select("run_id")
+    bronze_profiles = scan_json(spark, f"{out}/bronze/profiles", _with_run_date(PROFILE), "lines").join(counted_ids, "run_id", "left_semi")
+    bronze_stats = scan_json(spark, f"{out}/bronze/stats", _with_run_date(STATS_SNAPSHOT), "lines").join(counted_ids, "run_id", "left_semi")
     write_parquet(players_silver(bronze_profiles, bronze_stats), f"{out}/silver/players")
     write_parquet(country_summary(scan_parquet(spark, f"{out}/silver/players")), f"{out}/gold/stats_by_country")
     return publish_gold(spark, f"{out}/gold/stats_by_country")
@@ -306,9 +306,4 @@ def _with_run_date(schema):
 
 def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """Daily refresh for the latest run date over the tables under ``root``."""
-    return daily_refresh(spark, root, fresh_dir(spark, "daily"))
-
-
-def land_bronze_for_run(spark: SparkSession, root: str, output_root: str, run_id: int) -> None:
-    """Land one run's raw responses (used by the daily refresh when responses exist)."""
-    land_bronze(spark, read_table(spark, root, "responses"), output_root, run_id=run_id)
+    return daily_refresh(spark, root, fresh_dir(spark, "daily"), backfill=True)

@@ -32,11 +32,13 @@ def write_json_lines(
     partition_by: Sequence[str] = (),
     replace_partitions: bool = True,
     max_records_per_file: int | None = None,
+    whole: bool = False,
 ) -> None:
     """Land documents as JSON Lines, one record per line, nulls kept as null.
 
     With ``partition_by`` and ``replace_partitions`` a rerun replaces only the
-    partitions present in ``df`` (dynamic partition overwrite).
+    partitions present in ``df`` (dynamic partition overwrite), or with ``whole``
+    everything under ``path``.
     """
     writer = (
         df.write.mode("overwrite" if replace_partitions else "append")
@@ -44,7 +46,7 @@ def write_json_lines(
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     )
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.json(path)

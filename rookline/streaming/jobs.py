@@ -102,39 +102,34 @@ def stats_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     return stream_latest_stats(spark, stream_source(root, "stats_snapshots"), fresh_dir(spark, "stream/stats_latest"))
 
 
-def stream_daily_counts(
-    spark: SparkSession, source: str, work_dir: str, late_days: int = 4, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct snapshots and players per UTC capture day, as files arrive.
 
-    Exact repeats are dropped by a streaming deduplication whose state is
-    kept for ``late_days`` of event time, so rows landing a few runs after
-    their capture are still counted. Each batch's new distinct rows are
-    counted per (day, username) into the batch's partition.
+    Days never close: each batch keeps one short row per distinct snapshot (day,
+    username and two hashes of the whole row), and repeats across batches are
+    dropped when counting. So a row counts however late it lands, and no state is
+    held in memory between batches.
     """
     s = stats_stream(spark, source, max_files_per_trigger)
-    t = s.withColumn("_time", snapshot_time("snapshot_ts", "source_file")).withColumn(
-        "_event", F.timestamp_seconds("_time")
-    )
-    distinct_rows = t.withWatermark("_event", f"{late_days} days").dropDuplicates(STATS_SNAPSHOT.fieldNames() + ["_event"])
     table = f"{work_dir}/table"
+    whole = [F.to_json(F.struct(*STATS_SNAPSHOT.fieldNames()))]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy(utc_date("_time").alias("day"), "username").agg(F.count(F.lit(1)).alias("snapshots"))
-        per_user.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        seen = batch.select(
+            utc_date(snapshot_time("snapshot_ts", "source_file")).alias("day"),
+            "username",
+            F.xxhash64(*whole).alias("row_hash"),
+            F.xxhash64(F.lit("second"), *whole).alias("row_hash_2"),
+        )
+        seen.distinct().write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     query = (
-        distinct_rows.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
+        s.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(write).trigger(availableNow=True).start()
     )
     _run(query)
-    partials = _read_batches(spark, table)
-    return partials.groupBy("day").agg(
-        F.sum("snapshots").cast("long").alias("snapshots"), F.count_distinct("username").alias("players")
-    )
+    rows = _read_batches(spark, table).select("day", "username", "row_hash", "row_hash_2").distinct()
+    per_user = rows.groupBy("day", "username").agg(F.count(F.lit(1)).alias("snapshots"))
+    return per_user.groupBy("day").agg(F.sum("snapshots").cast("long").alias("snapshots"), F.count("username").alias("players"))
 
 
 def stats_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
