@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Texts are handed on in groups of about this many characters, so that working memory stays small.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 
-def in_groups(texts: list[str], most: int = GROUP_CHARS) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], most: int = GROUP_CHARS) -> Iterator[list[str]]:
     """Consecutive texts, together no longer than ``most`` characters unless one text alone is."""
     group, size = [], 0
     for text in texts:
@@ -49,11 +49,11 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, types = start(), None
         for batch in batches:
-            rows = [row for group in in_groups(batch.column(0).to_pylist()) for row in compute(group)]
-            types = types or arrow_types(new)
-            columns = list(zip(*rows)) if rows else [[] for _ in new]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays(batch.columns[1:] + arrays, names=[f.name for f in schema])
+            types, at = types or arrow_types(new), 0
+            for group in in_groups(x.as_py() for x in batch.column(0)):
+                arrays = [pa.array(c, t) for c, t in zip(zip(*compute(group)), types)]
+                yield pa.RecordBatch.from_arrays(batch.slice(at, len(group)).columns[1:] + arrays, names=[f.name for f in schema])
+                at += len(group)
 
     return source.mapInArrow(run, schema)
 

@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, key:
 
         for batch in batches:
             names = iter(batch.column(0).to_pylist())
-            encoded = (ids + end for group in in_groups(batch.column(1).to_pylist()) for ids in encoder.encode(group))
+            encoded = (ids + end for group in in_groups(x.as_py() for x in batch.column(1)) for ids in encoder.encode(group))
             for name, ids in zip(names, encoded):
                 keys.append(name)
                 offsets.append(held)
