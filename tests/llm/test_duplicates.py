@@ -6,7 +6,7 @@ import hashlib
 import random
 
 import corpus_pipeline
-from rookline.llm import passages, phrases, simhash
+from rookline.llm import paragraphs, passages, phrases, simhash
 from rookline.sources import read_table
 
 
@@ -102,3 +102,37 @@ def test_stages_on_an_empty_table(spark, tiny):
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, tiny)
         assert docs.count() == 0, name
+
+
+def edited(text: str, every: int, seed: int) -> str:
+    """Made-up edits: one word in ``every`` is replaced."""
+    parts = text.split()
+    for i in range(seed % every, len(parts), every):
+        parts[i] = f"new{seed}x{i}"
+    return " ".join(parts)
+
+
+def test_near_paragraphs_match_all_pairs(spark):
+    lines = [edited(words(80 + 20 * (i % 4), i % 12), 30 + i, i) for i in range(90)]
+    rows = [(i, f"Short heading {i}\n{words(45, 900 + i)}\n{line}") for i, line in enumerate(lines)] + [(200, ""), (201, None), (202, "\n\n")]
+    got = {r["key"]: r for r in paragraphs.near_paragraphs(spark.createDataFrame(rows, "key long, text string").repartition(4)).collect()}
+
+    def shingles(line: str) -> set[str]:
+        parts = line.lower().split()
+        return {" ".join(parts[i : i + 5]) for i in range(len(parts) - 4)}
+
+    sets, root = [shingles(x) for x in lines], list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted([root[i], root[j]])
+                root = [low if r == high else r for r in root]
+    assert {i: r["first"] for i, r in got.items()} == {i: r for i, r in enumerate(root) if root.count(r) > 1}
+    assert 10 < len(got) < 90 and all((r["start"], r["end"]) == (48, 48 + len(lines[i].split())) for i, r in got.items())
+
+
+def test_edited_paragraphs_are_whole_repeats(spark):
+    base = words(120, 70)
+    rows = [(i, f"{words(30, 300 + i)}\n{edited(base, 120, 40 + i)}") for i in range(4)]
+    got = spark.createDataFrame(rows, "doc_id long, text string").transform(passages.repeated_passages).collect()
+    assert {(r["doc_id"], r["component_id"], r["n_repeated"]) for r in got} == {(i, 0, 120 if i else 0) for i in range(4)}
