@@ -94,6 +94,26 @@ def effective_runs(crawl_runs: DataFrame) -> DataFrame:
     )
 
 
+def rating_history_gaps(profiles: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per username, the runs that fetched its profile but landed no stats of it.
+
+    Both tables are reduced to (username, run) pairs in one aggregate, so neither
+    repeated rows nor a very active username reach a single task. Usernames
+    without a gap are left out.
+    """
+    fetched = profiles.where(~is_blank("username")).select("username", "run_id", F.lit(True).alias("profiled"))
+    landed = stats.select("username", "run_id", F.lit(False).alias("profiled"))
+    pairs = fetched.union(landed).groupBy("username", "run_id").agg(
+        F.bool_or("profiled").alias("profiled"), F.bool_and("profiled").alias("gap")
+    )
+    per_name = pairs.where("profiled").groupBy("username").agg(
+        F.count(F.lit(1)).alias("profiled_runs"),
+        F.count_if("gap").alias("gap_runs"),
+        F.array_sort(F.collect_list(F.when(F.col("gap"), F.col("run_id")))).alias("gap_run_ids"),
+    )
+    return per_name.where("gap_runs > 0")
+
+
 def stats_coverage_per_run(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Share of a run's profiled usernames whose stats landed in the same run."""
     runs = profiles.select("run_id").distinct()
@@ -196,6 +216,10 @@ def stats_coverage_per_run_job(spark: SparkSession, root: str) -> DataFrame:
     return stats_coverage_per_run(read_table(spark, root, "profiles"), read_table(spark, root, "stats_snapshots"))
 
 
+def rating_history_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_history_gaps(read_table(spark, root, "profiles"), read_table(spark, root, "stats_snapshots"))
+
+
 def run_completeness_job(spark: SparkSession, root: str) -> DataFrame:
     t = {n: read_table(spark, root, n) for n in ("crawl_runs", "roster_docs", "profiles", "stats_snapshots", "responses")}
     return run_completeness(t["crawl_runs"], t["roster_docs"], t["profiles"], t["stats_snapshots"], t["responses"])

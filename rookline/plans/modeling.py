@@ -53,8 +53,8 @@ FEATURES = [f"{m}_{x}" for m in MODES for x in ("last", "best", "win", "loss", "
 
 def title_training_rows(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Players with a catalog title and the features of their newest snapshot."""
-    directory = player_directory(profiles).where(F.col("title").isin(TITLE_CODES)).select("player_id", "username", "title")
-    latest = latest_snapshots(stats)
+    directory = player_directory(profiles, counted=False).where(F.col("title").isin(TITLE_CODES)).select("player_id", "username", "title")
+    latest = latest_snapshots(stats, counted=False)
     feats = latest.select(
         "username",
         *[
@@ -96,14 +96,19 @@ def title_classifier_from_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 DAY = 86400.0
+#: Readings below this are faults of the source, not ratings.
+LEAST_RATING = 100
 
 
 def rating_forecast(history: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Blitz forecast per username at the next expected run start.
 
-    A least-squares line of rating on time (in days) per username, from sums
-    that aggregate partially; one point gives a flat forecast. The next run
-    is expected one average run interval after the latest run start.
+    Ratings wander without a lasting trend, so the forecast is the newest
+    plausible rating (the newest of all if none is plausible): held out, it errs
+    less than a fitted line or the plain last value. ``slope_per_day`` reports the
+    least-squares trend. All of it comes from sums and maxima that aggregate
+    partially. The next run is expected one average run interval after the latest
+    run start.
     """
     starts = crawl_runs.agg(
         F.max(F.unix_seconds("started_at")).alias("last"),
@@ -123,20 +128,18 @@ def rating_forecast(history: DataFrame, crawl_runs: DataFrame) -> DataFrame:
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.max_by("y", "snapshot_time").alias("last_rating"),
+        F.max_by("y", F.when(F.col("y") >= LEAST_RATING, F.col("snapshot_time"))).alias("last_plausible"),
     )
     n = F.col("points")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when((n >= 2) & (F.abs(denom) > 1e-9), (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = F.when((n >= 2) & (F.abs(denom) > 1e-9), (F.col("sy") - slope * F.col("sx")) / n)
-    x_next = (F.lit(float(next_run)) - F.lit(float(origin))) / DAY
-    forecast = F.coalesce(intercept + slope * x_next, F.col("last_rating"))
     return s.select(
         "username",
         "points",
         F.col("last_rating").cast("long").alias("last_rating"),
         slope.alias("slope_per_day"),
         F.lit(int(next_run)).cast("long").alias("forecast_time"),
-        forecast.alias("forecast_blitz"),
+        F.coalesce("last_plausible", "last_rating").alias("forecast_blitz"),
     )
 
 

@@ -59,14 +59,15 @@ DIRECTORY_COLUMNS = [
 ]
 
 
-def player_directory_with_epochs(profiles: DataFrame) -> DataFrame:
+def player_directory_with_epochs(profiles: DataFrame, counted: bool = True) -> DataFrame:
     """Latest profile per non-null player_id, cleaned, with its last_online epoch.
 
     Order: greatest fetched_at, then greatest run_id, then the smallest output
-    values in column order (nulls last). ``fetches`` counts distinct rows.
+    values in column order (nulls last). If ``counted``, ``fetches`` counts
+    distinct rows, which shuffles all of them once more.
     """
-    distinct_rows = profiles.where(F.col("player_id").isNotNull()).distinct()
-    cleaned = distinct_rows.select(
+    rows = profiles.where(F.col("player_id").isNotNull())
+    cleaned = (rows.distinct() if counted else rows).select(
         "player_id",
         "run_id",
         "username",
@@ -84,15 +85,13 @@ def player_directory_with_epochs(profiles: DataFrame) -> DataFrame:
         asc("last_online_epoch")
     ]
     payload = DIRECTORY_COLUMNS + ["last_online_epoch"]
-    picked = cleaned.groupBy("player_id").agg(
-        F.min_by(F.struct(*payload), order_key(order)).alias("_p"),
-        F.count(F.lit(1)).alias("fetches"),
-    )
-    return picked.select("player_id", *[F.col(f"_p.{c}").alias(c) for c in payload], "fetches")
+    counts = [F.count(F.lit(1)).alias("fetches")] if counted else []
+    picked = cleaned.groupBy("player_id").agg(F.min_by(F.struct(*payload), order_key(order)).alias("_p"), *counts)
+    return picked.select("player_id", *[F.col(f"_p.{c}").alias(c) for c in payload], *["fetches"] * counted)
 
 
-def player_directory(profiles: DataFrame) -> DataFrame:
-    return player_directory_with_epochs(profiles).select("player_id", *DIRECTORY_COLUMNS, "fetches")
+def player_directory(profiles: DataFrame, counted: bool = True) -> DataFrame:
+    return player_directory_with_epochs(profiles, counted).select("player_id", *DIRECTORY_COLUMNS, *["fetches"] * counted)
 
 
 def account_status_breakdown(directory: DataFrame) -> DataFrame:
@@ -300,26 +299,26 @@ def player_directory_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_status_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    return account_status_breakdown(player_directory(_profiles(spark, root)))
+    return account_status_breakdown(player_directory(_profiles(spark, root), counted=False))
 
 
 def joined_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
-    return joined_cohorts(player_directory(_profiles(spark, root)))
+    return joined_cohorts(player_directory(_profiles(spark, root), counted=False))
 
 
 def streamers_by_country_job(spark: SparkSession, root: str) -> DataFrame:
-    return streamers_by_country(player_directory(_profiles(spark, root)))
+    return streamers_by_country(player_directory(_profiles(spark, root), counted=False))
 
 
 def followers_top_per_country_job(spark: SparkSession, root: str) -> DataFrame:
-    return followers_top_per_country(player_directory(_profiles(spark, root)))
+    return followers_top_per_country(player_directory(_profiles(spark, root), counted=False))
 
 
 def inactive_players_job(spark: SparkSession, root: str) -> DataFrame:
     """Inactive for 30+ days before the latest fetch time in the profiles."""
     profiles = _profiles(spark, root)
     latest = profiles.agg(F.max(F.unix_seconds("fetched_at")).alias("t")).first()["t"]
-    return inactive_players(player_directory_with_epochs(profiles), latest)
+    return inactive_players(player_directory_with_epochs(profiles, counted=False), latest)
 
 
 def title_changes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookline.functions import round_half_up
-from rookline.operators import exact_median, strictly_below_counts, top_k_per_group
+from rookline.operators import exact_median, pivot_count, prefix_columns, strictly_below_counts, top_k_per_group
 from rookline.plans.gold import country_summary, leader_key
-from rookline.plans.silver import silver_from_tables
+from rookline.plans.silver import build_players_silver, silver_from_tables
 from rookline.schemas import TITLE_CODES
 from rookline.sources import read_table
 
@@ -36,6 +36,16 @@ def country_title_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("country", "title").agg(F.count(F.lit(1)).alias("players"))
 
 
+def country_title_wide(silver: DataFrame) -> DataFrame:
+    """One row per country with a zero-filled ``count_<title>`` column for every title found.
+
+    Titles come in alphabetical order; players without a title count in no column.
+    The titles are found in a pass of their own, so pass a written silver layer.
+    """
+    titles = [r["title"] for r in silver.where("title IS NOT NULL").select("title").distinct().sort("title").collect()]
+    return prefix_columns(pivot_count(silver, ["country"], "title", titles), "count_", exclude=["country"])
+
+
 def country_rating_averages(silver: DataFrame) -> DataFrame:
     """Rounded mean blitz/rapid rating, player and rated counts per country."""
     return silver.groupBy("country").agg(
@@ -276,6 +286,10 @@ def blitz_rapid_correlation(silver: DataFrame) -> DataFrame:
 # Entry points over the tables under a folder.
 
 
+def country_title_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    return country_title_wide(build_players_silver(spark, root))
+
+
 def country_title_pivot_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver players counted by (country, title), titles discovered from the data."""
     return country_title_counts(silver_from_tables(spark, root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from compare import duck
+from pyspark.sql import functions as F
 
 from rookline.ingest.fetch import fetch_documents, split_rejects
 from rookline.plans import history, modeling
@@ -43,7 +44,7 @@ def test_title_classifier_beats_majority_on_held_out_players(spark, sf001):
     assert accuracy > majority
 
 
-def test_forecast_matches_least_squares(spark, odd):
+def test_forecast_trend_matches_least_squares(spark, odd):
     runs = spark.read.parquet(f"{odd}/crawl_runs.parquet")
     hist = history.rating_history(spark.read.parquet(f"{odd}/stats_snapshots.parquet"), runs)
     got = {r["username"]: r for r in modeling.rating_forecast(hist, runs).collect()}
@@ -57,12 +58,21 @@ def test_forecast_matches_least_squares(spark, odd):
         if len(xy) >= 2 and len({x for x, _ in xy}) >= 2:
             x = np.array([p[0] for p in xy], dtype=float) / 86400.0
             y = np.array([p[1] for p in xy], dtype=float)
-            slope, intercept = np.polyfit(x, y, 1)
+            slope, _ = np.polyfit(x, y, 1)
             assert abs(row["slope_per_day"] - slope) < 1e-6 * max(1.0, abs(slope))
-            expected = slope * (row["forecast_time"] / 86400.0) + intercept
-            assert abs(row["forecast_blitz"] - expected) < 1e-4 * max(1.0, abs(expected))
-        else:
-            assert row["forecast_blitz"] == xy[-1][1]
+        plausible = [y for _, y in xy if y >= modeling.LEAST_RATING]
+        assert row["forecast_blitz"] == (plausible or [xy[-1][1]])[-1]
+
+
+def test_forecast_beats_the_last_value_on_held_out_snapshots(spark, sf001):
+    runs = spark.read.parquet(f"{sf001}/crawl_runs.parquet")
+    hist = history.rating_history(spark.read.parquet(f"{sf001}/stats_snapshots.parquet"), runs)
+    hist = hist.where("blitz_last IS NOT NULL AND snapshot_time IS NOT NULL")
+    newest = hist.groupBy("username").agg(F.max("snapshot_time").alias("newest"), F.max_by("blitz_last", "snapshot_time").alias("actual"))
+    before = hist.join(newest, "username").where("snapshot_time < newest").drop("newest", "actual")
+    errors = modeling.rating_forecast(before, runs).join(newest, "username").where("points >= 3")
+    found = errors.agg(F.avg(F.abs(F.expr("forecast_blitz - actual"))).alias("forecast"), F.avg(F.abs(F.expr("last_rating - actual"))).alias("last")).first()
+    assert found["forecast"] < found["last"]
 
 
 def test_fetcher_isolates_failures(spark):

@@ -29,6 +29,7 @@ CASES = [
     (crawl.roster_churn_job, "roster_churn"),
     (crawl.effective_runs_job, "effective_runs"),
     (crawl.stats_coverage_per_run_job, "stats_coverage_per_run"),
+    (crawl.rating_history_gaps_job, "rating_history_gaps"),
     (crawl.run_completeness_job, "run_completeness"),
     (crawl.crawl_request_stats_job, "crawl_request_stats"),
     (crawl.username_case_conflicts_job, "username_case_conflicts"),

@@ -64,3 +64,17 @@ def test_quantiles_within_rank_error(spark, odd):
             assert v in values
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x < v for x in values) <= (q + 0.01) * n
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_wide_title_table_agrees_with_the_long_one(spark, which):
+    from conftest import data_root
+
+    root = f"{data_root()}/{which}"
+    long = {(r["country"], r["title"]): r["players"] for r in reports.country_title_pivot_job(spark, root).collect()}
+    wide = reports.country_title_wide_job(spark, root)
+    titles = sorted({t for _, t in long if t is not None})
+    assert wide.columns == ["country", *[f"count_{t}" for t in titles]]
+    rows = wide.collect()
+    assert sorted(str(r["country"]) for r in rows) == sorted({str(c) for c, _ in long})
+    assert all(r[f"count_{t}"] == long.get((r["country"], t), 0) for r in rows for t in titles)
