@@ -16,12 +16,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookline.llm.texts import bounded_sample, id_remainder, with_text_columns
+from rookline.llm.texts import id_remainder, with_text_columns
 from rookline.sources import read_table
 
 UNDETERMINED = "und"
-#: Labelled documents that the model learns from, at most (about).
+#: Labelled documents that the model learns from (about), shared out evenly between the languages.
 SAMPLE_DOCS = 3_000
+#: A language's share of them is never smaller than this, however many languages there are.
+LEAST_DOCS = 50
+#: Occurrences added to every entry in every language. They are part of the language's total as
+#: well, so that a language with little text gives no entry more than an even share.
+ADDED = 0.5
 #: Words and n-grams of each length that the model keeps: the most frequent ones.
 MODEL_WORDS = 50_000
 MODEL_GRAMS = 20_000
@@ -32,6 +37,7 @@ LONGEST_WORD = 200
 REMEMBERED = 300_000
 
 WORD = re.compile(r"[^\W\d_]+")
+HASHES = 1 << 40
 
 
 @dataclass
@@ -58,24 +64,40 @@ class LanguageModel:
 
 
 def _add_entries(model: LanguageModel, counts: dict[str, Counter], most: int) -> dict[str, int]:
-    """Rows for the ``most`` frequent entries; an entry absent from a language counts half an occurrence there."""
-    total = Counter()
+    """Rows for the ``most`` frequent entries, each ranked by the language where it is most frequent."""
+    share: dict[str, float] = {}
     for c in counts.values():
-        total.update(c)
-    kept = sorted(total, key=lambda k: (-total[k], k))[:most]
-    table = np.array([[counts[x][k] or 0.5 for x in model.languages] for k in kept], np.float32).reshape(len(kept), -1)
+        total = sum(c.values())
+        for k, n in c.items():
+            share[k] = max(share.get(k, 0), n / total)
+    kept = sorted(share, key=lambda k: (-share[k], k))[:most]
+    table = np.array([[counts[x][k] for x in model.languages] for k in kept], np.float32).reshape(len(kept), -1) + np.float32(ADDED)
     first = len(model.scores)
-    sums = np.array([max(1, sum(counts[x].values())) for x in model.languages], np.float32)
-    model.scores = np.concatenate([model.scores, np.log(table / sums)])
+    model.scores = np.concatenate([model.scores, np.log(table / table.sum(axis=0))])
     return {k: first + i for i, k in enumerate(kept)}
 
 
+def sample_per_language(labelled: DataFrame, lang: str, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key``: as many of each language, or all that it has."""
+    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    quota, left = 0, most
+    for i, n in enumerate(sorted(sizes.values())):
+        quota = left / (len(sizes) - i)  # what smaller languages leave over goes to the larger ones
+        left -= min(n, quota)
+    quota = max(quota, LEAST_DOCS)
+    large = {x: int(HASHES * quota / n) for x, n in sizes.items() if n > quota}
+    if not large:
+        return labelled
+    limit = F.create_map(*[F.lit(v) for pair in large.items() for v in pair])[F.col(lang)]
+    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(HASHES)) < F.coalesce(limit, F.lit(HASHES)))
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from rows with a text and a language; about ``most`` of them, chosen by a hash of ``key``.
+    """Learn from rows with a text and a language; about ``most`` of them, spread over the languages.
 
     Words are counted on the executors; only the sample's word counts reach the driver.
     """
-    rows = bounded_sample(labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), key, most)
+    rows = sample_per_language(labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), lang, key, most)
 
     def start():
         return lambda texts: [(list(c), list(c.values())) for c in (Counter(WORD.findall(t.lower())) for t in texts)]

@@ -31,6 +31,17 @@ def test_odd_texts_have_a_defined_language(spark):
     assert {r["lang_pred"] for r in languages.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_neither_wins_everywhere_nor_is_lost(spark, tiny):
+    docs = read_table(spark, tiny, "documents").select("doc_id", "text", "lang").where("text rlike '[a-zA-Z]{3}'")
+    rare = spark.createDataFrame([(-1, "bama kilo tuva rensa mofi zuda", "xx")], docs.schema)  # made-up words
+    held_out = id_remainder("doc_id", 4) == 2
+    model = languages.fit_languages(docs.where(~held_out).union(rare), most=60)
+    rows = languages.identify(docs.where(held_out), model).collect()
+    assert len(rows) > 20 and sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
+    unseen = spark.createDataFrame([(1, "tuva mofi bama", None)], docs.schema)
+    assert languages.identify(unseen, model).first()["lang_pred"] == "xx"
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "http://A.Example.com/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
