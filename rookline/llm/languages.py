@@ -31,8 +31,10 @@ ADDED = 0.5
 MODEL_WORDS = 50_000
 MODEL_GRAMS = 20_000
 LONGEST_GRAM = 5
-#: Characters of an unseen word that its n-grams are taken from; a longer run of letters is no word.
+#: A longer run of letters, as in scripts without spaces, is scored in slices of this many.
 LONGEST_WORD = 200
+#: Unseen words that are scored at once, so that working memory stays small.
+LEARNED = 1_000
 #: Unseen words whose scores a task remembers before it starts anew.
 REMEMBERED = 300_000
 
@@ -40,6 +42,15 @@ WORD = re.compile(r"[^\W\d_]+")
 HASHES = 1 << 40
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased runs of letters; slices of a long run overlap, so that no n-gram of it is lost."""
+    runs = WORD.findall(text.lower())
+    if max(map(len, runs), default=0) <= LONGEST_WORD:
+        return runs
+    overlap = LONGEST_GRAM - 1
+    return [r[i : i + LONGEST_WORD] for r in runs for i in range(0, max(1, len(r) - overlap), LONGEST_WORD - overlap)]
+
+
 @dataclass
 class LanguageModel:
     """Rows of ``scores`` hold natural-log frequencies, one column per language.
@@ -56,7 +67,7 @@ class LanguageModel:
         """The word's row, or those of its known n-grams of the longest length that has any."""
         if (known := self.words.get(word)) is not None:
             return [known]
-        padded = f" {word[:LONGEST_WORD]} "
+        padded = f" {word} "
         for n in range(len(self.grams) - 1, 0, -1):
             if found := [r for i in range(len(padded) - n + 1) if (r := self.grams[n].get(padded[i : i + n])) is not None]:
                 return found
@@ -100,7 +111,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     rows = sample_per_language(labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), lang, key, most)
 
     def start():
-        return lambda texts: [(list(c), list(c.values())) for c in (Counter(WORD.findall(t.lower())) for t in texts)]
+        return lambda texts: [(list(c), list(c.values())) for c in (Counter(words_of(t)) for t in texts)]
 
     counted = with_text_columns(rows, start, "words array<string>, times array<long>", text, keep=[lang])
     table = (
@@ -122,7 +133,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
         found = {x: Counter() for x in languages}
         for x in languages:
             for word, n in words[x].items():
-                padded = f" {word[:LONGEST_WORD]} "
+                padded = f" {word} "
                 for i in range(len(padded) - size + 1):
                     found[x][padded[i : i + size]] += n
         model.grams.append(_add_entries(model, found, MODEL_GRAMS))
@@ -148,18 +159,21 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
         def learn(words: list[str]) -> None:
             nonlocal scores
-            rows = [model.rows_of(w) or [-1] for w in words]
             memory.update(zip(words, range(len(scores), len(scores) + len(words))))
-            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-            means = np.add.reduceat(table[list(chain.from_iterable(rows))], np.cumsum(sizes) - sizes) / sizes[:, None]
-            scores = np.concatenate([scores, means.astype(np.float32)])
+            means = [scores]
+            for at in range(0, len(words), LEARNED):
+                rows = [model.rows_of(w) or [-1] for w in words[at : at + LEARNED]]
+                sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+                sums = np.add.reduceat(table[list(chain.from_iterable(rows))], np.cumsum(sizes) - sizes)
+                means.append((sums / sizes[:, None]).astype(np.float32))
+            scores = np.concatenate(means)
 
         def compute(texts: list[str]) -> list[tuple[str, float]]:
             nonlocal scores
             if len(memory) > REMEMBERED:
                 memory.clear()
                 scores = scores[:0]
-            words = [WORD.findall(t.lower()) for t in texts]
+            words = [words_of(t) for t in texts]
             if new := [w for w in set(chain.from_iterable(words)) if w not in memory]:
                 learn(new)
             rows = np.fromiter(map(memory.__getitem__, chain.from_iterable(words)), np.int64)

@@ -42,6 +42,15 @@ def test_a_rare_language_neither_wins_everywhere_nor_is_lost(spark, tiny):
     assert languages.identify(unseen, model).first()["lang_pred"] == "xx"
 
 
+def test_a_long_run_of_letters_is_judged_as_a_whole(spark):
+    known = spark.createDataFrame([(i, "the cat and the dog" if i % 2 else "der Hund und die Katze", "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, lang string")
+    model = languages.fit_languages(known)
+    run = "thecatandthedog" * 20 + "derhundunddiekatze" * 200
+    assert languages.identify(spark.createDataFrame([(1, run, None)], SCHEMA), model).first()["lang_pred"] == "de"
+    grams = {run[i : i + 5] for i in range(len(run) - 4)}
+    assert grams == {w[i : i + 5] for w in languages.words_of(run) for i in range(len(w) - 4)}
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "http://A.Example.com/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
