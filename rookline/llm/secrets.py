@@ -9,7 +9,7 @@ a secret with an account or an endpoint, in one scope and close to each other.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,11 @@ def _random_looking(token: str) -> bool:
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak parts that have a complementary part in the same scope within reach.
 
-    Scopes are blocks between blank lines. Each weak part looks up its nearest
-    neighbours among the sorted complementary parts, so time stays near-linear
-    however many parts a text has. Weak parts inside a base span are left out.
+    Scopes are blocks between blank lines. Parts that overlap do not complement
+    each other, and a token inside a link does not complement another link: most
+    links have long paths. Each weak part looks up its nearest neighbours among
+    the sorted complementary parts, so time stays near-linear however many parts a
+    text has. Weak parts inside a base span are left out.
     """
     lower = text.lower()
     weak = []
@@ -81,19 +83,31 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
         i = bisect_left(starts, span[1])
         return i == 0 or taken[i - 1][1] <= span[0]
 
+    links = [s for s in weak if s[2] == "endpoint"]
+    link_starts = [s for s, _, _ in links]
+
+    def in_link(span: Span) -> bool:
+        i = bisect_left(link_starts, span[1])
+        return span[2] in ("hex", "secret") and i > 0 and links[i - 1][1] > span[0]
+
     weak = [s for s in weak if free(s)]
-    secrets = sorted((s, e) for s, e, kind in base + weak if kind in ("assign", "hex", "secret"))
-    names = sorted((s, e) for s, e, kind in base + weak if kind in ("access", "account", "endpoint"))
+    keys = [s for s in base + weak if s[2] in ("assign", "hex", "secret")]
+    loose = [s for s in keys if not in_link(s)]
+    accounts = [s for s in base + weak if s[2] in ("access", "account")]
+    names = accounts + [s for s in weak if s[2] == "endpoint"]
+    edges = {id(x): (sorted(s for s, _, _ in x), sorted(e for _, e, _ in x)) for x in (keys, loose, accounts, names)}
     breaks = [m.start() for m in SCOPE_END.finditer(text)]
 
     def near(span: Span) -> bool:
-        others = names if span[2] == "secret" else secrets
-        i = bisect_left(others, span[:2])
-        for s, e in others[max(0, i - 1) : i + 1]:
-            first, second = sorted([(s, e), span[:2]])
-            if second[0] - first[1] <= REACH and bisect_left(breaks, first[0]) == bisect_left(breaks, second[0]):
-                return True
-        return False
+        start, end, kind = span
+        if kind == "secret":
+            others = accounts if in_link(span) else names
+        else:
+            others = loose if kind == "endpoint" else keys
+        starts, ends = edges[id(others)]
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        gaps = [(at, start) for at in ends[max(0, before - 1) : before]] + [(end, at) for at in starts[after : after + 1]]
+        return any(b - a <= REACH and bisect_left(breaks, a) == bisect_left(breaks, b) for a, b in gaps)
 
     return [s for s in weak if near(s)]
 

@@ -154,3 +154,12 @@ def test_split_by_id(spark):
 
     got = spark.range(50).select("id", id_remainder("id", 4).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in got)
+
+
+def test_plain_links_are_no_secrets():
+    link = "https://en.wikipedia.org/wiki/List_of_Presidents_2024"
+    for text in (link, f"See {link} and https://example.org/a, also {link}."):
+        assert secrets.masked(text) == text
+    token = "Zk3" + "qR7x" * 6  # made up for the test
+    assert secrets.masked(f"{token} for https://example.org/a") == "[secret] for [secret]"
+    assert secrets.masked(f"login: robot, {link}/{token}").count("[secret]") == 2
