@@ -22,6 +22,11 @@ BLOCK_RATE = 0.5
 #: Standard deviations below the mean at which the posterior is read (about 95 % one-sided).
 BOUND_SDS = 1.645
 
+#: A url with one of these anywhere in its host or path leads to a bad page.
+SPAM_PARTS = ("casino", "porn", "viagra", "sexcam")
+#: So does one with two different ones of these words; each alone is common in good urls.
+SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "cialis", "escort", "farm", "free", "loans", "pills", "poker", "sex", "slots", "spam", "track", "tracker", "win", "x", "xxx")
+
 #: (verdict, host and all its subdomains, start of the path)
 RULES = [
     ("allow", "com", "/"),
@@ -130,8 +135,15 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
     )
 
 
+def spam_url(host: Column, path: Column) -> Column:
+    """Whether the words of a url are those of spam, gambling, adult or advertising pages."""
+    url = F.lower(F.concat(host, path))
+    words = F.array_intersect(F.split(url, "[^a-z0-9]+"), F.array(*map(F.lit, SPAM_WORDS)))
+    return url.rlike("|".join(SPAM_PARTS)) | (F.size(words) >= 2)
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Label pages by their own content: bad if the visible text is mostly not prose.
+    """Label pages by their urls and content: bad if the url is spam or the visible text mostly not prose.
 
     Visible text is what remains without scripts, styles, comments and tags. A
     page is bad if it has under 20 words or if over a fifth of its words carry a
@@ -140,11 +152,12 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     visible = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     words = F.size(F.split(F.trim("visible"), r"\s+"))
     garbled = F.regexp_count("visible", F.lit(r"(?:[^\p{L}\p{N}\s]|&amp;){3}"))
-    host, _ = url_parts("url")
-    return pages.select(host.alias("host"), visible.alias("visible")).select("host", ((words < 20) | (garbled > 0.2 * words)).alias("bad"))
+    host, path = url_parts("url")
+    parts = pages.select(host.alias("host"), spam_url(host, path).alias("spam"), visible.alias("visible"))
+    return parts.select("host", (F.col("spam") | (words < 20) | (garbled > 0.2 * words)).alias("bad"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page, learning host reputations from the pages' own content."""
+    """Allow or block every page, learning host reputations from the pages' own urls and content."""
     pages = read_table(spark, root, "pages")
     return filter_urls(pages.select("page_id", "url"), page_outcomes(pages))

@@ -156,6 +156,14 @@ def test_split_by_id(spark):
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in got)
 
 
+def test_hosts_of_spam_urls_are_blocked(spark):
+    html = "<p>" + "plain words of an ordinary page " * 10 + "</p>"
+    names = ["cheap-pills.example.org", "casino-win.example.org"] + [f"news{i}.example.org" for i in range(20)]
+    pages = spark.createDataFrame([(f"https://{h}/en/{i}", html) for h in names for i in range(12)] + [("https://news1.example.org/free/track", html)], "url string, html string")
+    found = hosts.filter_urls(pages.select("url"), hosts.page_outcomes(pages)).select("host", "verdict").distinct().collect()
+    assert {r["host"] for r in found if r["verdict"] == "block"} == set(names[:2]) and len(found) == len(names)
+
+
 def test_plain_links_are_no_secrets():
     link = "https://en.wikipedia.org/wiki/List_of_Presidents_2024"
     for text in (link, f"See {link} and https://example.org/a, also {link}."):
