@@ -82,7 +82,7 @@ def _add_entries(model: LanguageModel, counts: dict[str, Counter], most: int) ->
         for k, n in c.items():
             share[k] = max(share.get(k, 0), n / total)
     kept = sorted(share, key=lambda k: (-share[k], k))[:most]
-    table = np.array([[counts[x][k] for x in model.languages] for k in kept], np.float32).reshape(len(kept), -1) + np.float32(ADDED)
+    table = np.array([[counts[x][k] for x in model.languages] for k in kept], np.float32).reshape(len(kept), len(model.languages)) + np.float32(ADDED)
     first = len(model.scores)
     model.scores = np.concatenate([model.scores, np.log(table / table.sum(axis=0))])
     return {k: first + i for i, k in enumerate(kept)}
