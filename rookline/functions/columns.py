@@ -110,15 +110,16 @@ def parse_json(body: Column | str, schema: T.StructType) -> Column:
 
     A field whose value does not fit its declared type is null on its own; the
     other fields of the record are kept. A string field takes only JSON strings,
-    not the text of a number, a boolean or an object.
+    not the text of a number, a boolean or an object. Of a name that an object
+    repeats, the last value counts.
     """
     text = strip_whitespace(body)
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    document = F.try_parse_json(text)
-    for field in schema:
-        if isinstance(field.dataType, T.StringType):
-            kind = F.schema_of_variant(F.try_variant_get(document, f"$.{field.name}", "variant"))
-            parsed = parsed.withField(field.name, F.when(kind == "STRING", parsed[field.name]))
+    strings = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    if strings:
+        typed = F.from_json(text, T.StructType([T.StructField(name, T.VariantType()) for name in strings]))
+        for name in strings:
+            parsed = parsed.withField(name, F.when(F.schema_of_variant(typed[name]) == "STRING", parsed[name]))
     return parsed
 
 

@@ -41,8 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="rookline-")
     sc.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_CONF, local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
