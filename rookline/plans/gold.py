@@ -27,11 +27,11 @@ def leader_key() -> Column:
     return order_key([desc("blitz_lastRating"), asc("username")])
 
 
-def country_summary(silver: DataFrame) -> DataFrame:
-    """The 16 gold columns per non-null country of ``silver``."""
+def country_summary(silver: DataFrame, *keys: str) -> DataFrame:
+    """The 16 gold columns per non-null country of ``silver``, for each value of ``keys`` if given."""
     agg = (
         silver.where(F.col("country").isNotNull())
-        .groupBy("country")
+        .groupBy(*keys, "country")
         .agg(
             round_half_up(F.avg("blitz_lastRating"), 1).alias("avg_blitz_rating"),
             round_half_up(F.avg("rapid_LastRating"), 1).alias("avg_rapid_rating"),
@@ -41,6 +41,7 @@ def country_summary(silver: DataFrame) -> DataFrame:
         )
     )
     return agg.select(
+        *keys,
         *GOLD_COLUMNS[:-2],
         F.col("_leader.username").alias("top_player_name"),
         F.col("_leader.blitz_lastRating").cast("int").alias("top_player_elo"),

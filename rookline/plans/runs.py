@@ -1,16 +1,8 @@
-"""Run-by-run jobs: upserting silver, the per-run log, leader history and refresh.
+"""Run-by-run jobs: silver extended by new runs, its log, differences between runs, and the daily refresh.
 
-Silver is kept as a *state* table: the 19 silver columns plus the three
-ordering values of the winning row (snapshot time, last_online epoch, fetch
-time). With them, merging one run is exact without rereading history:
-
-    silver(<= R) winner of a player
-      = best of { state winner,
-                  run R profiles x newest stats (<= R) of their usernames,
-                  profiles (<= R) x newest run R stats of their usernames }
-
-because every new joined pair has its profile or its stats row in run R, and
-the per-username reduction of stats is exact under the silver order.
+Between calls, silver is kept as three tables with one row per player or username: the
+best profile of each player and username, the newest stats of each username, and the
+silver rows. New runs are merged into these without rereading the history behind them.
 """
 
 from __future__ import annotations
@@ -19,69 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookline.operators import pick_one
 from rookline.plans.crawl import effective_runs
 from rookline.plans.gold import country_summary, publish_gold
-from rookline.plans.silver import joined_players, players_silver, silver_order
+from rookline.plans.silver import clean_profiles, flatten_stats, players_silver
+from rookline.plans.timeline import PROFILE_ROW, STATS_ROW, profile_versions, silver_versions, stats_versions, version_counts
 from rookline.schemas import PROFILE, SILVER_COLUMNS, STATS_SNAPSHOT
-from rookline.sources import fresh_dir, read_table, scan_json, scan_parquet, write_json_lines, write_parquet
-
-ORDER_COLUMNS = ["snapshot_time", "_last_online_epoch", "_fetched_micros"]
-STATE_COLUMNS = SILVER_COLUMNS + ORDER_COLUMNS
-
-
-def silver_state(profiles: DataFrame, stats: DataFrame) -> DataFrame:
-    """Silver rows with the ordering values of each winner."""
-    joined = joined_players(profiles, stats)
-    payload = [c for c in STATE_COLUMNS if c != "player_id"]
-    return pick_one(joined, ["player_id"], silver_order(), payload).select(*STATE_COLUMNS)
-
-
-def merge_run(state: DataFrame, profiles: DataFrame, stats: DataFrame, run_id: int) -> DataFrame:
-    """The state after merging run ``run_id`` into ``state`` (which covers runs below it)."""
-    p_upto = profiles.where(F.col("run_id") <= run_id)
-    s_upto = stats.where(F.col("run_id") <= run_id)
-    p_new = profiles.where(F.col("run_id") == run_id)
-    s_new = stats.where(F.col("run_id") == run_id)
-    new_names = s_new.select("username").distinct()
-    candidates = joined_players(p_new, s_upto).unionByName(
-        joined_players(p_upto.join(new_names, "username", "left_semi"), s_new)
-    )
-    affected = candidates.select("player_id").distinct()
-    old = state.join(affected, state["player_id"].eqNullSafe(affected["player_id"]), "left_semi")
-    untouched = state.join(affected, state["player_id"].eqNullSafe(affected["player_id"]), "left_anti")
-    payload = [c for c in STATE_COLUMNS if c != "player_id"]
-    merged = pick_one(candidates.select(*STATE_COLUMNS).unionByName(old), ["player_id"], silver_order(), payload)
-    return untouched.unionByName(merged.select(*STATE_COLUMNS))
+from rookline.sources import fresh_dir, read_table, scan_json, scan_parquet, scan_written, work_dir, write_json_lines, write_parquet
 
-
-def silver_upsert_merge(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Merge run R (default: the latest run) into silver built from earlier runs.
-
-    The earlier silver is materialised first, then run R is merged; merging
-    the same run again leaves the table unchanged.
-    """
-    profiles = read_table(spark, root, "profiles")
-    stats = read_table(spark, root, "stats_snapshots")
-    if run_id is None:
-        run_id = read_table(spark, root, "crawl_runs").agg(F.max("run_id")).first()[0]
-    before = fresh_dir(spark, "silver_state")
-    write_parquet(silver_state(profiles.where(F.col("run_id") < run_id), stats.where(F.col("run_id") < run_id)), before)
-    after = fresh_dir(spark, "silver_state")
-    write_parquet(merge_run(scan_parquet(spark, before), profiles, stats, run_id), after)
-    return scan_parquet(spark, after).select(*SILVER_COLUMNS)
-
-
-def _diff_counts(prev: DataFrame, cur: DataFrame) -> DataFrame:
-    """Inserted and updated player ids between two silver versions."""
-    a = prev.select(*SILVER_COLUMNS).withColumn("_old", F.struct(*SILVER_COLUMNS))
-    b = cur.select(*SILVER_COLUMNS).withColumn("_new", F.struct(*SILVER_COLUMNS))
-    j = b.join(a.select("player_id", "_old"), b["player_id"].eqNullSafe(a["player_id"]), "left")
-    return j.agg(
-        F.count_if(F.col("_old").isNull()).alias("inserted"),
-        F.count_if(F.col("_old").isNotNull() & (F.col("_old") != F.col("_new"))).alias("updated"),
-        F.count(F.lit(1)).alias("players"),
-    )
+LOG = "run_id long, inserted long, updated long, players long"
 
 
 def run_ids(profiles: DataFrame, stats: DataFrame) -> list[int]:
@@ -90,101 +27,74 @@ def run_ids(profiles: DataFrame, stats: DataFrame) -> list[int]:
     return [r[0] for r in rows if r[0] is not None]
 
 
-def incremental_silver(
-    spark: SparkSession,
-    profiles: DataFrame,
-    stats: DataFrame,
-    work_dir: str,
-    on_run=None,
-) -> DataFrame:
-    """Process runs one at a time into silver, logging inserts and updates.
+def merge_runs(state: str | None, profiles: DataFrame, stats: DataFrame, path: str) -> DataFrame:
+    """Write the state tables after ``profiles`` and ``stats`` (with ``at``) below ``path``; return all silver versions since.
 
-    ``work_dir`` holds the state of every finished run and a log partitioned
-    by run_id; a finished run is recorded only after its state is written, so
-    after a stop the job resumes at the first unfinished run and the log
-    equals that of one uninterrupted pass. ``on_run(run_id, state)`` is called
-    after each run (for example to record leaders). Returns the log.
+    ``state`` is the folder of the state before, None for none. Its rows are the oldest
+    versions. Merging rows that the state already holds changes nothing.
     """
-    log_path = f"{work_dir}/log"
-    finished: set[int] = set()
-    try:
-        finished = {r[0] for r in spark.read.parquet(f"{log_path}/run_id_*").select("run_id").distinct().collect()}
-    except Exception as exc:  # no log yet: nothing finished
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    state = None
-    for run in run_ids(profiles, stats):
-        state_path = f"{work_dir}/state/run_id={run}"
-        if run in finished:
-            state = scan_parquet(spark, state_path)
-            continue
-        if state is None:
-            merged = silver_state(profiles.where(F.col("run_id") <= run), stats.where(F.col("run_id") <= run))
-        else:
-            merged = merge_run(state, profiles, stats, run)
-        write_parquet(merged, state_path)
-        current = scan_parquet(spark, state_path)
-        previous = state if state is not None else current.limit(0)
-        counts = _diff_counts(previous, current).select(F.lit(run).cast("long").alias("run_id"), "inserted", "updated", "players")
-        if on_run is not None:
-            on_run(run, current)
-        counts.write.mode("overwrite").parquet(f"{log_path}/run_id_{run}")
-        state = current
-    return spark.read.parquet(f"{log_path}/run_id_*").select("run_id", "inserted", "updated", "players")
-
-
-def incremental_silver_by_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per-run insert/update log of silver, processed run by run with a checkpoint."""
-    return incremental_silver(
-        spark, read_table(spark, root, "profiles"), read_table(spark, root, "stats_snapshots"), fresh_dir(spark, "incremental_silver")
-    )
-
+    p, s = clean_profiles(profiles, "at").select(*PROFILE_ROW), flatten_stats(stats, "at").select(*STATS_ROW)
+    if state is not None:
+        p = p.union(scan_parquet(profiles.sparkSession, f"{state}/profiles").select(*PROFILE_ROW))
+        s = s.union(scan_parquet(stats.sparkSession, f"{state}/stats").select(*STATS_ROW))
+    written = {}
+    for name, versions in (("profiles", profile_versions(p)), ("stats", stats_versions(s))):
+        write_parquet(versions, f"{path}/versions/{name}")
+        written[name] = scan_parquet(profiles.sparkSession, f"{path}/versions/{name}")
+        write_parquet(written[name].where("until is null").withColumnRenamed("since", "at").drop("until"), f"{path}/{name}")
+    write_parquet(silver_versions(written["profiles"], written["stats"]), f"{path}/versions/silver")
+    versions = scan_parquet(profiles.sparkSession, f"{path}/versions/silver")
+    write_parquet(versions.where("until is null").select(*SILVER_COLUMNS), f"{path}/silver")
+    return versions
+
+
+def incremental_silver(spark: SparkSession, profiles: DataFrame, stats: DataFrame, folder: str) -> DataFrame:
+    """Bring the silver kept in ``folder`` up to the last run, and return its log: per run, players inserted, updated and in all.
+
+    All unfinished runs are merged in one pass, which gives the same log as one run after
+    the other. A pass counts once its log is written, the last thing it does: after a stop,
+    the next call starts again from the state before. Runs must arrive in ascending order.
+    """
+    log = scan_written(spark, f"{folder}/*/log", LOG)
+    last = log.orderBy(F.desc("run_id")).first()
+    if last is not None:
+        profiles, stats = (rows.where(F.col("run_id") > last["run_id"]) for rows in (profiles, stats))
+    runs = run_ids(profiles, stats)
+    if runs:
+        path = f"{folder}/{runs[-1]}"
+        state = f"{folder}/{last['run_id']}" if last is not None else None
+        versions = merge_runs(state, *(rows.where(F.col("run_id").isNotNull()).withColumn("at", F.col("run_id")) for rows in (profiles, stats)), path)
+        every = spark.createDataFrame([(r,) for r in runs], "run_id long")
+        counts = every.join(version_counts(versions), every["run_id"] == F.col("at"), "left")
+        inserted, updated = (F.coalesce(c, F.lit(0)) for c in ("added", "changed"))
+        players = F.sum(inserted).over(Window.orderBy("run_id")) + F.lit(last["players"] if last is not None else 0)  # one row per run
+        counts.select("run_id", inserted.alias("inserted"), updated.alias("updated"), players.alias("players")).write.mode("overwrite").parquet(f"{path}/log")
+    return scan_written(spark, f"{folder}/*/log", LOG)
+
+
+def current_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver table after the last run in the log of ``folder``."""
+    last = scan_written(spark, f"{folder}/*/log", LOG).agg(F.max("run_id")).first()[0]
+    return scan_parquet(spark, f"{folder}/{last}/silver")
 
-def country_leaders(silver: DataFrame) -> DataFrame:
-    g = country_summary(silver)
-    return g.select("country", "top_player_name", "top_player_elo")
 
+def silver_upsert_merge(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    """Merge run R (default: the latest run) into the silver of all earlier runs, and return it.
 
-def country_leader_history(spark: SparkSession, root: str) -> DataFrame:
-    """Leader of every country as of each crawl run, with a change flag."""
-    profiles = read_table(spark, root, "profiles")
-    stats = read_table(spark, root, "stats_snapshots")
-    runs = read_table(spark, root, "crawl_runs")
-    work = fresh_dir(spark, "leader_history")
-    leaders_path = f"{work}/leaders"
+    The earlier silver is built on the first call and kept; merging a run twice changes nothing.
+    """
+    profiles, stats = read_table(spark, root, "profiles"), read_table(spark, root, "stats_snapshots")
+    if run_id is None:
+        run_id = read_table(spark, root, "crawl_runs").agg(F.max("run_id")).first()[0]
+    folder = work_dir(spark, f"silver_merge/{run_id}", root)
+    for upto in (F.col("run_id") < run_id, F.col("run_id") <= run_id):
+        incremental_silver(spark, profiles.where(upto), stats.where(upto), folder)
+    return current_silver(spark, folder)
 
-    def record(run: int, state: DataFrame) -> None:
-        country_leaders(state).withColumn("run_id", F.lit(run).cast("long")).write.mode("overwrite").parquet(
-            f"{leaders_path}/at_{run}"
-        )
 
-    incremental_silver(spark, profiles, stats, f"{work}/silver", on_run=record)
-    per_data_run = spark.read.parquet(f"{leaders_path}/at_*")
-    # Each crawl run takes the leaders of the latest data run at or before it:
-    # mark data runs on the (small) run list and carry the mark forward.
-    data_runs = per_data_run.select("run_id").distinct().withColumn("_mark", F.col("run_id"))
-    run_list = runs.select("run_id").unionByName(data_runs.select("run_id")).distinct()
-    carried = run_list.join(data_runs, "run_id", "left").select(
-        "run_id",
-        F.last("_mark", ignorenulls=True)
-        .over(Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("_data_run"),
-    )
-    as_of = carried.join(runs.select("run_id"), "run_id", "left_semi").where(F.col("_data_run").isNotNull())
-    joined = as_of.join(per_data_run.withColumnRenamed("run_id", "_data_run"), "_data_run", "inner")
-    w = Window.partitionBy("country").orderBy("run_id")
-    prev = F.lag("top_player_name").over(w)
-    prev_run = F.lag("run_id").over(w)
-    run_order = Window.orderBy("run_id")
-    all_runs = runs.select("run_id", F.lag("run_id").over(run_order).alias("_prev_crawl_run"))
-    flagged = joined.join(all_runs, "run_id", "inner").select(
-        "run_id",
-        "country",
-        "top_player_name",
-        "top_player_elo",
-        (prev_run.isNull() | (prev_run != F.col("_prev_crawl_run")) | ~prev.eqNullSafe(F.col("top_player_name"))).alias("changed"),
-    )
-    return flagged
+def incremental_silver_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Log of inserts and updates per run; later calls process only runs that came since."""
+    return incremental_silver(spark, read_table(spark, root, "profiles"), read_table(spark, root, "stats_snapshots"), work_dir(spark, "incremental_silver", root))
 
 
 def gold_as_of(profiles: DataFrame, stats: DataFrame, run_id: int) -> DataFrame:

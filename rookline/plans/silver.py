@@ -24,10 +24,10 @@ from rookline.schemas import SILVER_COLUMNS, SILVER_STATS_LEAVES, STATS_OUTPUT_C
 from rookline.sources import fresh_dir, read_table, scan_parquet, write_parquet
 
 
-def flatten_stats(stats: DataFrame) -> DataFrame:
+def flatten_stats(stats: DataFrame, *more: str) -> DataFrame:
     """Lift the nested blitz and rapid leaves to named columns.
 
-    Columns: username, run_id, snapshot_time, then the ten silver stats columns.
+    Columns: username, run_id, snapshot_time, the ten silver stats columns, then ``more``.
     A null mode struct (or inner struct) gives null leaves.
     """
     return stats.select(
@@ -35,6 +35,7 @@ def flatten_stats(stats: DataFrame) -> DataFrame:
         "run_id",
         snapshot_time("snapshot_ts", "source_file").alias("snapshot_time"),
         *[mode_leaf(mode, path).alias(name) for mode, name, path in SILVER_STATS_LEAVES],
+        *more,
     )
 
 
@@ -50,8 +51,8 @@ def newest_stats_per_username(flat_stats: DataFrame) -> DataFrame:
     )
 
 
-def clean_profiles(profiles: DataFrame) -> DataFrame:
-    """The nine silver profile columns plus the epochs used to order fetches."""
+def clean_profiles(profiles: DataFrame, *more: str) -> DataFrame:
+    """The nine silver profile columns, the epochs used to order fetches, and ``more``."""
     return profiles.select(
         "username",
         "player_id",
@@ -64,6 +65,7 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
         "is_streamer",
         F.col("last_online").alias("_last_online_epoch"),
         epoch_micros("fetched_at").alias("_fetched_micros"),
+        *more,
     )
 
 

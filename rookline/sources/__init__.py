@@ -5,12 +5,13 @@ from rookline.sources.storage import (
     dense_index,
     scan_json,
     scan_parquet,
+    scan_written,
     write_json_arrays,
     write_json_batches,
     write_json_lines,
     write_parquet,
 )
-from rookline.sources.tables import fresh_dir, read_table, shared_dir, stored, table_path
+from rookline.sources.tables import fresh_dir, read_table, shared_dir, stored, table_path, work_dir
 
 __all__ = [
     "dense_index",
@@ -19,9 +20,11 @@ __all__ = [
     "read_table",
     "scan_json",
     "scan_parquet",
+    "scan_written",
     "shared_dir",
     "stored",
     "table_path",
+    "work_dir",
     "write_json_arrays",
     "write_json_batches",
     "write_json_lines",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def work_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder below the shared folder where ``job`` keeps its state for the tables under ``root``.
+
+    It is the same on every call, so a job can go on where its last call ended.
+    """
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck, rows_of_duck
 from conftest import data_root
+from pyspark.sql import functions as F
 
-from rookline.plans import runs
+from rookline.plans import runs, timeline
+from rookline.plans import silver as silver_module
 from rookline.plans.oracle import reference_sql
 
 CASES = [
@@ -49,21 +51,38 @@ def test_incremental_log_equals_rebuilds(spark, tiny):
         prev = cur
 
 
-def test_incremental_resumes_after_stop(spark, tiny, tmp_path):
-    profiles = spark.read.parquet(f"{tiny}/profiles.parquet")
-    stats = spark.read.parquet(f"{tiny}/stats_snapshots.parquet")
-    work = str(tmp_path / "inc")
-    first_runs = runs.run_ids(profiles, stats)[:5]
-    cut = first_runs[-1]
-    runs.incremental_silver(spark, profiles.where(f"run_id <= {cut}"), stats.where(f"run_id <= {cut}"), work)
-    resumed = runs.incremental_silver(spark, profiles, stats, work).orderBy("run_id").collect()
-    fresh = runs.incremental_silver(spark, profiles, stats, str(tmp_path / "fresh")).orderBy("run_id").collect()
-    assert resumed == fresh
+def test_runs_added_one_by_one_equal_one_pass(spark, odd, tmp_path):
+    profiles, stats = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("profiles", "stats_snapshots"))
+    every = runs.run_ids(profiles, stats)
+    step, whole = str(tmp_path / "step"), str(tmp_path / "whole")
+    for cut in (every[4], every[5], every[5], every[-1]):  # also a call without a new run
+        log = runs.incremental_silver(spark, profiles.where(f"run_id <= {cut}"), stats.where(f"run_id <= {cut}"), step)
+    once = runs.incremental_silver(spark, profiles, stats, whole)
+    assert sorted(log.collect()) == sorted(once.collect())
+    silver = [sorted(map(str, runs.current_silver(spark, f).collect())) for f in (step, whole)]
+    assert silver[0] == silver[1] == sorted(map(str, silver_module.players_silver(profiles, stats).collect()))
+
+
+def test_stop_before_the_log_is_written(spark, tiny, tmp_path, monkeypatch):
+    profiles, stats = (spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("profiles", "stats_snapshots"))
+    early = f"run_id <= {runs.run_ids(profiles, stats)[20]}"
+    folder = str(tmp_path / "stopped")
+    runs.incremental_silver(spark, profiles.where(early), stats.where(early), folder)
+
+    def stop(versions):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "version_counts", stop)
+        with pytest.raises(KeyboardInterrupt):
+            runs.incremental_silver(spark, profiles, stats, folder)
+    resumed = runs.incremental_silver(spark, profiles, stats, folder)
+    assert sorted(resumed.collect()) == sorted(runs.incremental_silver(spark, profiles, stats, str(tmp_path / "whole")).collect())
 
 
 def test_leader_history_matches_rebuilds(spark, tiny):
     con = duck(tiny)
-    got = {(r["run_id"], r["country"]): r for r in runs.country_leader_history(spark, tiny).collect()}
+    got = {(r["run_id"], r["country"]): r for r in timeline.country_leader_history(spark, tiny).collect()}
     crawl = [r[0] for r in con.execute("SELECT run_id FROM crawl_runs ORDER BY run_id").fetchall()]
     prev_leaders: dict = {}
     expected = {}
@@ -82,11 +101,27 @@ def test_leader_history_matches_rebuilds(spark, tiny):
         assert (got[k]["top_player_name"], got[k]["top_player_elo"], got[k]["changed"]) == (n, e, changed), k
 
 
-def test_merge_twice_is_a_no_op(spark, odd):
-    profiles = spark.read.parquet(f"{odd}/profiles.parquet")
-    stats = spark.read.parquet(f"{odd}/stats_snapshots.parquet")
-    last = max(runs.run_ids(profiles, stats))
-    state = runs.silver_state(profiles.where(f"run_id < {last}"), stats.where(f"run_id < {last}")).cache()
-    once = runs.merge_run(state, profiles, stats, last).cache()
-    twice = runs.merge_run(once, profiles, stats, last)
-    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+def test_merging_a_run_again_changes_nothing(spark, odd, tmp_path):
+    profiles, stats = (spark.read.parquet(f"{odd}/{t}.parquet").withColumn("at", F.col("run_id")) for t in ("profiles", "stats_snapshots"))
+    last = f"at = {max(runs.run_ids(profiles, stats))}"
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    runs.merge_runs(None, profiles, stats, once)
+    runs.merge_runs(once, profiles.where(last), stats.where(last), twice)
+    assert sorted(map(str, spark.read.parquet(f"{once}/silver").collect())) == sorted(map(str, spark.read.parquet(f"{twice}/silver").collect()))
+
+
+def test_country_history_equals_a_summary_per_date(spark, odd, tmp_path):
+    con = duck(odd)
+    whole = str(tmp_path / "whole")
+    got = {}
+    for r in timeline.extend_country_history(spark, odd, whole).collect():
+        got.setdefault(r["run_date"], []).append(tuple(r)[1:])
+    dates = [r[0] for r in con.execute("SELECT DISTINCT run_date FROM crawl_runs ORDER BY 1").fetchall()]
+    for day in [*dates[:2], *dates[9::12], dates[-1]]:
+        upto = f"WITH crawl_runs AS (SELECT * FROM crawl_runs WHERE run_date <= DATE '{day}') "
+        assert sorted(got.get(day, []), key=str) == sorted(rows_of_duck(con, upto + f"SELECT * FROM ({reference_sql('daily_refresh_run')})"), key=str), day
+    # Some dates alone, in any order and one twice, then the rest.
+    step = str(tmp_path / "step")
+    for some in ([dates[7]], [dates[3], dates[5]], [dates[7]], None):
+        table = timeline.extend_country_history(spark, odd, step, some)
+    assert sorted(map(str, table.collect())) == sorted(map(str, spark.read.parquet(whole).select(table.columns).collect()))
