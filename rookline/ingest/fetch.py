@@ -18,10 +18,11 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Transport = Callable[[str], tuple[int, str | None]]
 
-FETCH_SCHEMA = "request_key string, url string, status int, body string, fetched_at timestamp, elapsed_ms int, error string"
+ANSWER = "status int, body string, fetched_at timestamp, elapsed_ms int, error string"
 
 
 def http_transport(user_agent: str, timeout_s: float = 10.0) -> Transport:
@@ -38,48 +39,31 @@ def http_transport(user_agent: str, timeout_s: float = 10.0) -> Transport:
     return get
 
 
-def fetch_documents(
-    requests: DataFrame,
-    transport: Transport,
-    requests_per_second: float = 20.0,
-    partitions: int = 4,
-    key_col: str = "request_key",
-    url_col: str = "url",
-) -> DataFrame:
-    """One response row per request, fetched on executors within the budget."""
+def fetch_documents(requests: DataFrame, transport: Transport, requests_per_second: float = 20.0, partitions: int = 4, url: str = "url") -> DataFrame:
+    """``requests`` with the answer to each ``url``, fetched on executors within the budget."""
     if requests_per_second <= 0 or partitions <= 0:
         raise ValueError("the rate budget and the partition count must be positive")
     per_partition_gap = partitions / requests_per_second
+    answer = T.StructType.fromDDL(ANSWER)
 
     def fetch(batches):
         last = 0.0
         for pdf in batches:
             out = []
-            for key, url in zip(pdf[key_col], pdf[url_col]):
+            for address in pdf[url]:
                 wait = last + per_partition_gap - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 last = time.monotonic()
                 started = time.time()
                 try:
-                    status, body, error = *transport(url), None
+                    status, body, error = *transport(address), None
                 except Exception as exc:  # isolate failures per key
                     status, body, error = 0, None, f"{type(exc).__name__}: {exc}"
-                out.append(
-                    {
-                        "request_key": key,
-                        "url": url,
-                        "status": int(status),
-                        "body": body,
-                        "fetched_at": pd.Timestamp.utcfromtimestamp(started),
-                        "elapsed_ms": int((time.time() - started) * 1000),
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=["request_key", "url", "status", "body", "fetched_at", "elapsed_ms", "error"])
-
-    spread = requests.select(F.col(key_col).alias(key_col), F.col(url_col).alias(url_col)).repartition(partitions, key_col)
-    return spread.mapInPandas(fetch, FETCH_SCHEMA)
+                out.append((int(status), body, pd.Timestamp(int(started * 1e6), unit="us", tz="UTC"), int((time.time() - started) * 1000), error))
+            yield pdf.assign(**{name: [row[i] for row in out] for i, name in enumerate(answer.names)})
+
+    return requests.repartition(partitions, url).mapInPandas(fetch, T.StructType([*requests.schema.fields, *answer.fields]))
 
 
 def split_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

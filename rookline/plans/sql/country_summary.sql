@@ -15,16 +15,16 @@ agg AS (
            round(avg(blitz_lastRating), 1) AS avg_blitz_rating,
            round(avg(rapid_LastRating), 1) AS avg_rapid_rating,
            CAST(count(player_id) AS BIGINT) AS total_players,
-           CAST(count_if(title = 'GM') AS BIGINT) AS count_GM,
-           CAST(count_if(title = 'IM') AS BIGINT) AS count_IM,
-           CAST(count_if(title = 'FM') AS BIGINT) AS count_FM,
-           CAST(count_if(title = 'CM') AS BIGINT) AS count_CM,
-           CAST(count_if(title = 'NM') AS BIGINT) AS count_NM,
-           CAST(count_if(title = 'WGM') AS BIGINT) AS count_WGM,
-           CAST(count_if(title = 'WIM') AS BIGINT) AS count_WIM,
-           CAST(count_if(title = 'WFM') AS BIGINT) AS count_WFM,
-           CAST(count_if(title = 'WCM') AS BIGINT) AS count_WCM,
-           CAST(count_if(title = 'WNM') AS BIGINT) AS count_WNM
+           CAST(count(*) FILTER (title = 'GM') AS BIGINT) AS count_GM,
+           CAST(count(*) FILTER (title = 'IM') AS BIGINT) AS count_IM,
+           CAST(count(*) FILTER (title = 'FM') AS BIGINT) AS count_FM,
+           CAST(count(*) FILTER (title = 'CM') AS BIGINT) AS count_CM,
+           CAST(count(*) FILTER (title = 'NM') AS BIGINT) AS count_NM,
+           CAST(count(*) FILTER (title = 'WGM') AS BIGINT) AS count_WGM,
+           CAST(count(*) FILTER (title = 'WIM') AS BIGINT) AS count_WIM,
+           CAST(count(*) FILTER (title = 'WFM') AS BIGINT) AS count_WFM,
+           CAST(count(*) FILTER (title = 'WCM') AS BIGINT) AS count_WCM,
+           CAST(count(*) FILTER (title = 'WNM') AS BIGINT) AS count_WNM
     FROM c GROUP BY country
 )
 SELECT agg.*, leader.top_player_name, leader.top_player_elo FROM agg JOIN leader USING (country)

@@ -6,8 +6,8 @@ r AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY snapshot_time
               chess_bullet.last.rating ASC NULLS LAST, fide ASC NULLS LAST, roster_title ASC NULLS LAST,
               source_file ASC NULLS LAST, snapshot_ts ASC NULLS LAST) AS rn FROM t)
 SELECT roster_title, CAST(count(*) AS BIGINT) AS players,
-       CAST(count_if(chess_blitz IS NOT NULL) AS BIGINT) AS with_blitz,
-       CAST(count_if(chess_rapid IS NOT NULL) AS BIGINT) AS with_rapid,
-       CAST(count_if(chess_bullet IS NOT NULL) AS BIGINT) AS with_bullet,
-       CAST(count_if(chess_blitz IS NOT NULL AND chess_rapid IS NOT NULL AND chess_bullet IS NOT NULL) AS BIGINT) AS all_three
+       CAST(count(*) FILTER (chess_blitz IS NOT NULL) AS BIGINT) AS with_blitz,
+       CAST(count(*) FILTER (chess_rapid IS NOT NULL) AS BIGINT) AS with_rapid,
+       CAST(count(*) FILTER (chess_bullet IS NOT NULL) AS BIGINT) AS with_bullet,
+       CAST(count(*) FILTER (chess_blitz IS NOT NULL AND chess_rapid IS NOT NULL AND chess_bullet IS NOT NULL) AS BIGINT) AS all_three
 FROM r WHERE rn = 1 GROUP BY roster_title
