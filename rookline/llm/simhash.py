@@ -11,7 +11,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -109,13 +109,16 @@ def one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, most: int = MOS
     """``docs`` without near-duplicates: of each component, the document with the smallest key stays.
 
     Of several rows with that key one stays. Rows without a key always stay.
+
+    The keys that stay grow with the documents, so they are never broadcast: texts are
+    shuffled once, and rows of one key are told apart where the join has put them.
     """
     groups = near_duplicates(docs, shingle, most, key, text)
-    chosen = stored(groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), "kept-documents")
-    kept = docs.join(chosen, key)
-    once = kept.where("_rows = 1").select(docs.columns)
-    again = kept.where("_rows > 1").dropDuplicates([key]).select(docs.columns)
-    return once.union(again).union(docs.where(F.col(key).isNull()))
+    chosen = stored(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "kept-documents")
+    rows = docs.where(F.col(key).isNotNull()).withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("_row"))
+    kept = rows.join(chosen.hint("merge"), key, "left_semi").withColumn("_place", place).where("_place = 1")
+    return kept.select(docs.columns).union(docs.where(F.col(key).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -28,10 +28,11 @@ def in_groups(texts: Iterable[str], most: int = GROUP_CHARS) -> Iterator[list[st
 
 def with_text_columns(
     docs: DataFrame,
-    start: Callable[[], Callable[[list[str]], list[tuple]]],
+    start: Callable[[], Callable[..., list[tuple]]],
     added: str,
     text: str = "text",
     keep: list[str] | None = None,
+    beside: str | None = None,
 ) -> DataFrame:
     """``docs`` with columns computed from each whole text.
 
@@ -39,6 +40,7 @@ def with_text_columns(
     one tuple per text, in the order of the columns in ``added`` (a DDL string).
     A null text counts as empty. An input column whose name equals an added one,
     in any letter case, is replaced. ``keep`` names the input columns to keep.
+    The values of the kept column ``beside`` are passed on as a second list.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
@@ -51,7 +53,8 @@ def with_text_columns(
         for batch in batches:
             types, at = types or arrow_types(new), 0
             for group in in_groups(x.as_py() for x in batch.column(0)):
-                arrays = [pa.array(c, t) for c, t in zip(zip(*compute(group)), types)]
+                more = [batch.column(beside).slice(at, len(group)).to_pylist()] if beside else []
+                arrays = [pa.array(c, t) for c, t in zip(zip(*compute(group, *more)), types)]
                 yield pa.RecordBatch.from_arrays(batch.slice(at, len(group)).columns[1:] + arrays, names=[f.name for f in schema])
                 at += len(group)
 
@@ -75,3 +78,15 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     if total <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 40)) < int((1 << 40) * most / total))
+
+
+def join_by_size(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """Inner join with ``groups``, which has one row per value of ``on`` and the number ``n`` of its rows.
+
+    Rows of a very large group would meet in one task. Such groups are few, as each holds
+    over one in 10,000 of the rows, so they are broadcast and their rows stay where they are.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") > max(1_000, total // 10_000)
+    few = F.broadcast(groups.where(large))
+    return rows.join(few, on).unionByName(rows.join(few.select(on), on, "left_anti").join(groups.where(~large), on))

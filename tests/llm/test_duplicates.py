@@ -82,7 +82,7 @@ def test_repeats_of_fifty_words_are_found_inside_paragraphs(spark):
     got = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in texts.items():
         assert got[i]["component_id"] == (3 if i % 3 == 0 else i)
-        assert (got[i]["n_repeated"] >= passages.SPAN) == (i % 3 == 0 and i > 3)
+        assert got[i]["n_repeated"] == (50 if i % 3 == 0 and i > 3 else 0)  # to the last word
         cut = passages.cut_ranges(text, [tuple(r) for r in got[i]["repeats"]])
         assert len(cut.split()) == len(text.split()) - got[i]["n_repeated"]
     assert got[40]["component_id"] == 40 and got[42]["n_repeated"] == 0
@@ -136,3 +136,27 @@ def test_edited_paragraphs_are_whole_repeats(spark):
     rows = [(i, f"{words(30, 300 + i)}\n{edited(base, 120, 40 + i)}") for i in range(4)]
     got = spark.createDataFrame(rows, "doc_id long, text string").transform(passages.repeated_passages).collect()
     assert {(r["doc_id"], r["component_id"], r["n_repeated"]) for r in got} == {(i, 0, 120 if i else 0) for i in range(4)}
+
+
+def test_wrapped_paragraphs_are_whole_repeats(spark):
+    # Text wrapped at a fixed width, so that no line is long.
+    wrap = lambda text: "\n".join(" ".join(text.split()[i : i + 12]) for i in range(0, len(text.split()), 12))
+    base = words(240, 71)
+    rows = [(i, f"{wrap(words(60, 310 + i))}\n\n{wrap(edited(base, 120, 5 * i))}") for i in range(3)]
+    got = spark.createDataFrame(rows, "doc_id long, text string").transform(passages.repeated_passages).collect()
+    assert {(r["doc_id"], r["component_id"], r["n_repeated"]) for r in got} == {(i, 0, 240 if i else 0) for i in range(3)}
+
+
+def test_comparisons_grow_with_the_members_of_a_bucket(spark):
+    # One bucket of unlike paragraphs, and among them pairs that are alike.
+    sets = [(i, list(range(1000 * i, 1000 * i + 50))) for i in range(300)]
+    sets += [(1000 + i, s[:48]) for i, s in sets[:50]]
+    members = [(b, p) for p, _ in sets for b in [0, 7 + p % 1000]]
+    made = paragraphs.connected_paragraphs(spark.createDataFrame(members, "bucket long, paragraph long"), spark.createDataFrame(sets, "paragraph long, shingles array<long>"))
+    assert {(r["node"], r["component"]) for r in made.collect()} == {(p, i) for i in range(50) for p in (i, 1000 + i)}
+
+
+def test_tables_without_texts(spark):
+    for rows in ([], [(1, None), (2, "")]):
+        got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert [(r["doc_id"], r["component_id"], r["n_repeated"]) for r in sorted(got)] == [(i, i, 0) for i, _ in rows]
