@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from rookline.sources import read_table
 
 COLUMNS = "endpoint string, path string, json_type string, documents bigint, first_run_id bigint, last_run_id bigint"
-TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
+
+
+class Fields(list):
+    """Names and values of a JSON object in their order, repeated names included."""
+
+
+TYPE_NAMES = {Fields: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
 
 
 def _refuse(constant: str) -> None:
@@ -20,7 +26,7 @@ def _refuse(constant: str) -> None:
 
 
 #: The values of numbers do not matter, so that very long ones cost nothing.
-DECODER = json.JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=_refuse, strict=True)
+DECODER = json.JSONDecoder(object_pairs_hook=Fields, parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=_refuse, strict=True)
 
 
 def document_fields(body: str) -> set[tuple[str, str]]:
@@ -32,12 +38,12 @@ def document_fields(body: str) -> set[tuple[str, str]]:
         document = DECODER.decode(body)
     except (ValueError, RecursionError):
         return set()
-    found, todo = set(), [("", document)] if isinstance(document, dict) else []
+    found, todo = set(), [("", document)] if isinstance(document, Fields) else []
     while todo:
         prefix, fields = todo.pop()
-        for name, value in fields.items():
+        for name, value in fields:
             found.add((prefix + name, TYPE_NAMES[type(value)]))
-            if isinstance(value, dict):
+            if isinstance(value, Fields):
                 todo.append((f"{prefix}{name}.", value))
     return found
 

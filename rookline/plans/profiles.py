@@ -23,7 +23,7 @@ from rookline.operators import (
     with_previous,
 )
 from rookline.schemas import PROFILE_JSON_FIELDS
-from rookline.sources import read_table
+from rookline.sources import read_table, scan_written, stored, work_dir
 
 DAY_MICROS = 86_400_000_000
 
@@ -162,14 +162,21 @@ def title_changes(profiles: DataFrame) -> DataFrame:
 _VERSIONED = ["username", "title", "country", "status"]
 
 
-def profile_change_history(profiles: DataFrame) -> DataFrame:
+STATES = "player_id long, fetched_at timestamp, run_id long, username string, title string, country string, status string"
+VERSIONS = "player_id long, version int, username string, title string, country string, status string, valid_from timestamp, valid_to timestamp, is_current boolean"
+#: Partitions of the stored history, by a hash of the player.
+HISTORY_BUCKETS = 16
+
+
+def profile_states(profiles: DataFrame) -> DataFrame:
+    """What each fetched profile said of the four versioned fields; repeated rows once, rows without an id never."""
+    found = profiles.where(F.col("player_id").isNotNull())
+    return found.select("player_id", "fetched_at", "run_id", "username", "title", country_code("country").alias("country"), "status").distinct()
+
+
+def state_versions(states: DataFrame) -> DataFrame:
     """Versions of each player's (username, title, country, status) with validity times."""
-    rows = (
-        profiles.where(F.col("player_id").isNotNull())
-        .select("player_id", "fetched_at", "run_id", "username", "title", country_code("country").alias("country"), "status")
-        .distinct()
-    )
-    keyed = rows.withColumn(
+    keyed = states.withColumn(
         "_order",
         order_key([asc(epoch_micros("fetched_at")), asc("run_id")] + [asc(c) for c in _VERSIONED]),
     )
@@ -191,6 +198,35 @@ def profile_change_history(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_change_history(profiles: DataFrame) -> DataFrame:
+    """The versions of all players in ``profiles``, without a stored table."""
+    return state_versions(profile_states(profiles))
+
+
+def extend_profile_history(spark: SparkSession, folder: str, profiles: DataFrame) -> DataFrame:
+    """Add the runs in ``profiles`` that the history in ``folder`` lacks, and return the whole history.
+
+    Runs may come in any order: a late row can split a version, so the players that new
+    rows name are versioned again from all their states, and no others. States are entered
+    last. If a stop prevents that, the next call adds the same runs again, to the same result.
+    """
+    states, versions = f"{folder}/states", f"{folder}/versions"
+    known = scan_written(spark, states, f"{STATES}, bucket int")
+    runs = known.select("run_id").distinct()
+    bucket = F.pmod(F.xxhash64("player_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+    new = stored(profile_states(profiles.join(F.broadcast(runs), "run_id", "left_anti")).withColumn("bucket", bucket), "new-states")  # one row per run
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most HISTORY_BUCKETS
+    if touched:
+        old = scan_written(spark, versions, f"{VERSIONS}, bucket int").where(F.col("bucket").isin(touched))
+        players = new.select("player_id").distinct()
+        again = known.where(F.col("bucket").isin(touched)).join(players, "player_id", "left_semi").unionByName(new)
+        made = state_versions(again.drop("bucket")).withColumn("bucket", bucket)
+        merged = stored(old.join(players, "player_id", "left_anti").unionByName(made), "new-versions")
+        merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(versions)
+        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(states)
+    return scan_written(spark, versions, f"{VERSIONS}, bucket int").drop("bucket")
+
+
 def profile_null_rates(profiles: DataFrame) -> DataFrame:
     """Per run and examined column: rows, nulls, empty strings and null share."""
     string_cols = {f.name for f in profiles.schema.fields if isinstance(f.dataType, T.StringType)}
@@ -326,7 +362,8 @@ def title_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_change_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile_change_history(_profiles(spark, root))
+    """Versions of every player, kept in a table that later calls extend by new runs."""
+    return extend_profile_history(spark, work_dir(spark, "profile_history", root), _profiles(spark, root))
 
 
 def profile_null_rates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ def test_only_single_json_objects_have_fields():
         ("a", "object"), ("a.B", "integer"), ("a.c", "object"), ("a.c.d", "number"), ("e", "array"), ("g", "null"),
         ("h", "boolean"), ("i", "string"), ("j", "number"), ("k", "integer"),
     }
+    assert document_fields('{"a": 1, "a": "x", "a": {"b": 1}}') == {("a", "integer"), ("a", "string"), ("a", "object"), ("a.b", "integer")}
 
 
 def test_fields_are_counted_per_endpoint_and_type(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from rookline.plans import crawl, profiles
 from rookline.plans.oracle import reference_sql
@@ -83,3 +84,15 @@ def test_encoded_profiles_keep_nulls(spark, odd):
     keys = {"player_id", "country", "followers", "username", "title", "status", "joined", "last_online", "is_streamer"}
     assert all(set(json.loads(r["json"])) == keys for r in rows)
     assert any(json.loads(r["json"])["title"] is None for r in rows)
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_history_extended_run_by_run_equals_one_pass(spark, odd, tmp_path, order):
+    given = spark.read.parquet(f"{odd}/profiles.parquet")
+    runs = sorted(r[0] for r in given.select("run_id").distinct().collect())
+    parts = [runs[i::6] for i in range(6)] if order == "shuffled" else [runs[i : i + 12] for i in range(0, len(runs), 12)][:: 1 if order == "ascending" else -1]
+    for part in parts:
+        table = profiles.extend_profile_history(spark, str(tmp_path), given.where(F.col("run_id").isin(part)))
+    again = profiles.extend_profile_history(spark, str(tmp_path), given)
+    want = sorted(map(str, profiles.profile_change_history(given).collect()))
+    assert sorted(map(str, table.collect())) == sorted(map(str, again.collect())) == want

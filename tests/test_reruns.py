@@ -22,9 +22,9 @@ def test_json_bodies_and_types(spark):
     rows = spark.createDataFrame([(x,) for x in good + bad], "body string").select("body", is_json_object("body").alias("ok")).collect()
     assert {r["body"]: r["ok"] for r in rows} == {x: x in good for x in good + bad}
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
-    texts = ['{"name":"x","n":1}', '{"name":123,"n":2}', '{"name":true,"n":"z"}', '{"name":{"a":1}}', '{"name":null}']
+    texts = ['{"name":"x","n":1}', '{"name":"y","z":1,"z":2,"n":3}', '{"name":123,"n":2}', '{"name":true,"n":"z"}', '{"name":{"a":1}}', '{"name":null}']
     got = spark.createDataFrame([(x,) for x in texts], "body string").select(parse_json("body", schema).alias("p")).select("p.*").collect()
-    assert [tuple(r) for r in got] == [("x", 1), (None, 2), (None, None), (None, None), (None, None)]
+    assert [tuple(r) for r in got] == [("x", 1), ("y", 3), (None, 2), (None, None), (None, None), (None, None)]
 
 
 def test_second_attempt_of_a_run_replaces_all_of_the_first(spark, tmp_path, sf001):
