@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 
 from rookline.sources import read_table, stored
 
-#: Public suffixes of two labels that common registries sell names under.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "co.kr", "com.br", "com.cn", "com.mx", "com.tr", "co.in", "co.za")
+#: Below a country's suffix, registries sell names under these labels, as in ``example.co.uk``.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 #: A host is blocked if its rate of bad pages exceeds this at the bound.
 BLOCK_RATE = 0.5
 #: Standard deviations below the mean at which the posterior is read (about 95 % one-sided).
 BOUND_SDS = 1.645
 
-#: A url with one of these anywhere in its host or path leads to a bad page.
-SPAM_PARTS = ("casino", "porn", "viagra", "sexcam")
-#: So does one with two different ones of these words; each alone is common in good urls.
-SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "cialis", "escort", "farm", "free", "loans", "pills", "poker", "sex", "slots", "spam", "track", "tracker", "win", "x", "xxx")
-
 #: (verdict, host and all its subdomains, start of the path)
 RULES = [
     ("allow", "com", "/"),
@@ -55,11 +50,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]
 
 
 def host_levels(host: Column) -> tuple[Column, Column]:
-    """Suffix and registered domain of a host, which may carry a user name and a port."""
-    labels = F.split(F.regexp_replace(host, r"^.*@|:[0-9]*$", ""), r"\.")
+    """Suffix and registered domain of a host, which may carry a user name and a port. A numeric address is its own domain."""
+    name = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    labels = F.split(name, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - n + 1), n), ".")
-    two = last(2).isin(*TWO_LABEL_SUFFIXES)
-    return F.when(two, last(2)).otherwise(last(1)), F.when(two, last(3)).otherwise(last(2))
+    two = (F.size(labels) > 2) & (F.length(last(1)) == 2) & F.substring_index(last(2), ".", 1).isin(*SECOND_LEVEL)
+    numeric = name.rlike(r"^[0-9.]+$|^\[")
+    return F.when(numeric, "").when(two, last(2)).otherwise(last(1)), F.when(numeric, name).when(two, last(3)).otherwise(last(2))
 
 
 def _shrunk(children: DataFrame, parents: DataFrame | None, parent: str) -> DataFrame:
@@ -135,15 +132,8 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
     )
 
 
-def spam_url(host: Column, path: Column) -> Column:
-    """Whether the words of a url are those of spam, gambling, adult or advertising pages."""
-    url = F.lower(F.concat(host, path))
-    words = F.array_intersect(F.split(url, "[^a-z0-9]+"), F.array(*map(F.lit, SPAM_WORDS)))
-    return url.rlike("|".join(SPAM_PARTS)) | (F.size(words) >= 2)
-
-
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Label pages by their urls and content: bad if the url is spam or the visible text mostly not prose.
+    """Label pages by their content: bad if the visible text is mostly not prose.
 
     Visible text is what remains without scripts, styles, comments and tags. A
     page is bad if it has under 20 words or if over a fifth of its words carry a
@@ -152,12 +142,11 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     visible = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     words = F.size(F.split(F.trim("visible"), r"\s+"))
     garbled = F.regexp_count("visible", F.lit(r"(?:[^\p{L}\p{N}\s]|&amp;){3}"))
-    host, path = url_parts("url")
-    parts = pages.select(host.alias("host"), spam_url(host, path).alias("spam"), visible.alias("visible"))
-    return parts.select("host", (F.col("spam") | (words < 20) | (garbled > 0.2 * words)).alias("bad"))
+    parts = pages.select(url_parts("url")[0].alias("host"), visible.alias("visible"))
+    return parts.select("host", ((words < 20) | (garbled > 0.2 * words)).alias("bad"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page, learning host reputations from the pages' own urls and content."""
+    """Allow or block every page by the rules and by host reputations, learnt from what all pages of a host hold."""
     pages = read_table(spark, root, "pages")
     return filter_urls(pages.select("page_id", "url"), page_outcomes(pages))

@@ -2,14 +2,15 @@
 
 A password assignment, an access key or a long hexadecimal string is reported on
 its own. A long random-looking token, an account name or an endpoint is not: most
-are harmless. They are reported where complementary parts stand together, that is
-a secret with an account or an endpoint, in one scope and close to each other.
+are harmless. They are reported where complementary parts stand in one scope: a secret
+with an account, an endpoint with a key that has a name or an account beside it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from rookline.llm.texts import with_text_columns
 from rookline.sources import read_table
 
 KINDS = ("assign", "access", "hex", "secret", "account", "endpoint")
-#: Parts link if at most this many characters lie between them.
-REACH = 300
+#: Kinds that are masked in texts; names and addresses alone give no access.
+MASKED = ("assign", "access", "hex", "secret")
 MASK = "[secret]"
+#: In a random token at least this share of neighbouring characters are of different classes; in joined words, fewer are.
+LEAST_CHANGES = 0.4
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -53,63 +56,72 @@ def _has_long_word(text: str) -> bool:
     return max(map(len, text.split()), default=0) >= 24
 
 
+def _class(c: str) -> str:
+    return "0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-"
+
+
 def _random_looking(token: str) -> bool:
-    return len(token) >= 24 and any(map(str.isdigit, token)) and any(map(str.isupper, token)) and any(map(str.islower, token))
+    """Whether a long token mixes digits and both letter cases as random characters do."""
+    classes = "".join(map(_class, token))
+    changes = sum(a != b for a, b in zip(classes, classes[1:]))
+    return len(token) >= 24 and {"0", "a", "A"} <= set(classes) and changes >= LEAST_CHANGES * (len(token) - 1)
 
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
-    """Weak parts that have a complementary part in the same scope within reach.
+    """Weak parts that have a complementary part in the same scope.
 
-    Scopes are blocks between blank lines. Parts that overlap do not complement
-    each other, and a token inside a link does not complement another link: most
-    links have long paths. Each weak part looks up its nearest neighbours among
-    the sorted complementary parts, so time stays near-linear however many parts a
-    text has. Weak parts inside a base span are left out.
+    Scopes are blocks between blank lines, of any length. A random-looking token needs
+    an account or an access key in its scope, and an account needs a key of any kind. A link
+    needs a key outside of links, and that key must have a name or an account beside it: most links
+    stand next to harmless tokens. Weak parts inside a base span are left out, and so
+    is a token that is itself an account's name.
     """
     lower = text.lower()
     weak = []
-    if _has_long_word(text):
-        weak += [(m.start(), m.end(), "secret") for m in TOKEN.finditer(text) if _random_looking(m[0])]
     if any(w in lower for w in ACCOUNT_WORDS):
         weak += [(m.start(), m.end(), "account") for m in ACCOUNT.finditer(text)]
-    if "://" in text:
-        weak += [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
+    covered = _Covered(base + weak)
+    if _has_long_word(text):
+        weak += [s for m in TOKEN.finditer(text) if _random_looking(m[0]) and not covered.meets(s := (m.start(), m.end(), "secret"))]
+    links = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []
+    covered = _Covered(base)
+    weak = [s for s in weak + links if not covered.meets(s)]
     if not weak:
         return []
-    taken = sorted((s, e) for s, e, _ in base)
-    starts = [s for s, _ in taken]
-
-    def free(span: Span) -> bool:
-        i = bisect_left(starts, span[1])
-        return i == 0 or taken[i - 1][1] <= span[0]
-
-    links = [s for s in weak if s[2] == "endpoint"]
-    link_starts = [s for s, _, _ in links]
-
-    def in_link(span: Span) -> bool:
-        i = bisect_left(link_starts, span[1])
-        return span[2] in ("hex", "secret") and i > 0 and links[i - 1][1] > span[0]
-
-    weak = [s for s in weak if free(s)]
-    keys = [s for s in base + weak if s[2] in ("assign", "hex", "secret")]
-    loose = [s for s in keys if not in_link(s)]
-    accounts = [s for s in base + weak if s[2] in ("access", "account")]
-    names = accounts + [s for s in weak if s[2] == "endpoint"]
-    edges = {id(x): (sorted(s for s, _, _ in x), sorted(e for _, e, _ in x)) for x in (keys, loose, accounts, names)}
-    breaks = [m.start() for m in SCOPE_END.finditer(text)]
-
-    def near(span: Span) -> bool:
-        start, end, kind = span
-        if kind == "secret":
-            others = accounts if in_link(span) else names
-        else:
-            others = loose if kind == "endpoint" else keys
-        starts, ends = edges[id(others)]
-        before, after = bisect_right(ends, start), bisect_left(starts, end)
-        gaps = [(at, start) for at in ends[max(0, before - 1) : before]] + [(end, at) for at in starts[after : after + 1]]
-        return any(b - a <= REACH and bisect_left(breaks, a) == bisect_left(breaks, b) for a, b in gaps)
-
-    return [s for s in weak if near(s)]
+    in_link, breaks = _Covered(links), [m.start() for m in SCOPE_END.finditer(text)]
+    scope = lambda span: bisect_left(breaks, span[0])
+    held = defaultdict(set)
+    for span in base + weak:
+        kind = span[2]
+        held[scope(span)].add(kind)
+        if kind in ("assign", "hex", "secret"):
+            held[scope(span)].add("key")
+            if not in_link.meets(span):
+                held[scope(span)].add("loose key")
+    account = ("access", "account")
+    needs = {
+        "secret": lambda found: found.intersection(account),
+        "account": lambda found: "key" in found,
+        "endpoint": lambda found: "loose key" in found and found.intersection((*account, "assign")),
+    }
+    return [s for s in weak if needs[s[2]](held[scope(s)])]
+
+
+class _Covered:
+    """Stretches of a text that some spans cover."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for start, end, _ in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        i = bisect_left(self.starts, span[1])
+        return i > 0 and self.ends[i - 1] > span[0]
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -130,10 +142,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def masked(text: str) -> str:
-    """The text with every found span replaced; overlapping spans become one mask."""
+    """The text with every found key replaced; overlapping ones become one mask."""
     base = base_spans(text)
     out, at = [], 0
-    for start, end, _ in sorted(base + linked_spans(text, base)):
+    for start, end, _ in sorted(s for s in base + linked_spans(text, base) if s[2] in MASKED):
         if start >= at:
             out += [text[at:start], MASK]
         at = max(at, end)

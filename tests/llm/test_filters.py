@@ -85,7 +85,7 @@ def test_secrets(spark):
         f"see {long_token} alone": "",
         f"user: alice99 {long_token}": "account:0:13,secret:14:50",
         f"user: alice99\n\n{long_token}": "",
-        f"user: alice99{' word' * 100} {long_token}": "",
+        f"user: alice99{' word' * 100} {long_token}": "account:0:13,secret:514:550",
         "": "",
         None: "",
     }
@@ -156,18 +156,79 @@ def test_split_by_id(spark):
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in got)
 
 
-def test_hosts_of_spam_urls_are_blocked(spark):
-    html = "<p>" + "plain words of an ordinary page " * 10 + "</p>"
-    names = ["cheap-pills.example.org", "casino-win.example.org"] + [f"news{i}.example.org" for i in range(20)]
-    pages = spark.createDataFrame([(f"https://{h}/en/{i}", html) for h in names for i in range(12)] + [("https://news1.example.org/free/track", html)], "url string, html string")
-    found = hosts.filter_urls(pages.select("url"), hosts.page_outcomes(pages)).select("host", "verdict").distinct().collect()
-    assert {r["host"] for r in found if r["verdict"] == "block"} == set(names[:2]) and len(found) == len(names)
+def test_reputation_equals_the_formula_by_hand(spark):
+    # Made-up outcomes: (pages, bad ones) of hosts below two domains of one suffix.
+    hosts_of = {"a.x.org": (40, 38), "b.x.org": (3, 1), "c.y.org": (50, 1), "d.y.org": (2, 2), "10.0.0.1": (30, 29), "192.168.0.1": (30, 0)}
+    rows = [(h, i < bad) for h, (n, bad) in hosts_of.items() for i in range(n)]
+    got = {r["host"]: r for r in hosts.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+
+    def shrink(groups, priors):
+        spread = sum(n * (b / n - priors[g]) ** 2 for g, (n, b) in groups.items())
+        coins = {g: priors[g] * (1 - priors[g]) for g in groups}
+        least, most = sum(coins.values()), sum(n * coins[g] for g, (n, _) in groups.items())
+        strength = 1 / min(1 / 3, max(0.01, (spread - least) / (most - least))) - 1
+        return {g: (b + strength * priors[g]) / (n + strength) for g, (n, b) in groups.items()}, strength
+
+    domain = {h: h if h[0] in "12" else h[2:] for h in hosts_of}
+    suffix = {d: "" if d[0] in "12" else "org" for d in domain.values()}
+    total = lambda below, of: {g: tuple(sum(v[i] for k, v in below.items() if of[k] == g) for i in (0, 1)) for g in set(of.values())}
+    domains = total(hosts_of, domain)
+    suffixes = total(domains, suffix)
+    every = [sum(v[i] for v in hosts_of.values()) for i in (0, 1)]
+    means, _ = shrink(suffixes, dict.fromkeys(suffixes, (every[1] + 0.5) / (every[0] + 1)))
+    means, _ = shrink(domains, {d: means[suffix[d]] for d in domains})
+    means, strength = shrink(hosts_of, {h: means[domain[h]] for h in hosts_of})
+    for host, mean in means.items():
+        sd = (mean * (1 - mean) / (hosts_of[host][0] + strength + 1)) ** 0.5
+        assert (got[host]["bad_rate"], got[host]["bad_bound"]) == (pytest.approx(mean), pytest.approx(mean - hosts.BOUND_SDS * sd))
+    assert got["10.0.0.1"]["bad_bound"] > hosts.BLOCK_RATE > got["192.168.0.1"]["bad_rate"]
+
+
+def test_registered_domains(spark):
+    expected = {"a.b.co.uk": ("co.uk", "b.co.uk"), "www.x.com.ar:80": ("com.ar", "x.com.ar"), "me@x.io": ("io", "x.io"), "co.uk": ("uk", "co.uk"), "10.0.0.1": ("", "10.0.0.1"), "": ("", "")}
+    rows = spark.createDataFrame([(h,) for h in expected], "host string").select("host", *hosts.host_levels(hosts.F.col("host"))).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == expected
+
+
+def test_hosts_are_blocked_by_their_outcomes(spark):
+    outcomes = spark.createDataFrame([(f"{h}.example.net", h == "bad") for h in ("bad", "fair", "good") for _ in range(40)], "host string, bad boolean")
+    pages = spark.createDataFrame([("https://bad.example.net/x",), ("https://good.example.net/x",), ("https://new.example.net/x",)], "url string")
+    assert [r["verdict"] for r in hosts.filter_urls(pages, outcomes).orderBy("url").collect()] == ["block", "allow", "allow"]
+    assert hosts.filter_urls(pages.where("false"), outcomes.where("false")).count() == 0
+
+
+def test_harmless_text_beside_weak_parts_stays():
+    link, token = "https://en.wikipedia.org/wiki/List_of_Presidents_2024", "Zk3" + "qR7x" * 6  # the token is made up
+    for text in (link, f"See {link} and https://example.org/a, also {link}.", f"See https://example.org/data and commit {token}.", "username: alice99, IMG_20230415_HolidayAtTheBeach2023.jpg"):
+        assert secrets.masked(text) == text
+    assert secrets.masked(f"login: robot at https://example.org/a with {token}") == "login: robot at https://example.org/a with [secret]"
+    assert secrets.masked(f"login: robot, https://example.org/{token}").count("[secret]") == 1
+    assert secrets.masked(f"login: {token}") == f"login: {token}"
 
 
-def test_plain_links_are_no_secrets():
-    link = "https://en.wikipedia.org/wiki/List_of_Presidents_2024"
-    for text in (link, f"See {link} and https://example.org/a, also {link}."):
-        assert secrets.masked(text) == text
-    token = "Zk3" + "qR7x" * 6  # made up for the test
-    assert secrets.masked(f"{token} for https://example.org/a") == "[secret] for [secret]"
-    assert secrets.masked(f"login: robot, {link}/{token}").count("[secret]") == 2
+def test_base_spans_equal_a_plain_search():
+    # Made-up texts from pieces of credentials, compared with the patterns tried at every place in turn.
+    import random
+
+    draw = random.Random(4)
+    pieces = ["password", "Token", "api_key", "apikey", "=", ": ", "'", '"', " ", "AKIA", "Q7" * 8, "0af" * 8, "x", "abc123", "\n", "é", "."]
+    kinds = {
+        "assign": (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    for _ in range(3_000):
+        text, want = "".join(draw.choices(pieces, k=draw.randint(1, 12))), []
+        for place, (pattern, long_enough) in enumerate(kinds.values()):
+            at = 0
+            while at < len(text):
+                if m := re.compile(pattern).match(text, at):
+                    want += [(m.start(), place, m.end())] if long_enough(m) else []
+                at = m.end() if m else at + 1
+        assert secrets.base_spans(text) == [(s, e, list(kinds)[k]) for s, k, e in sorted(want)], text
+
+
+def test_languages_without_a_repeated_word(spark):
+    rows = spark.createDataFrame([(1, "one two", "en"), (2, "eins zwei", "de")], "doc_id long, text string, lang string")
+    model = languages.fit_languages(rows)
+    assert [r["lang_pred"] for r in languages.identify(rows, model).orderBy("doc_id").collect()] == ["en", "de"]
