@@ -85,8 +85,9 @@ def join_by_size(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
 
     Rows of a very large group would meet in one task. Such groups are few, as each holds
     over one in 10,000 of the rows, so they are broadcast and their rows stay where they are.
+    The others grow with the data, so that join is planned as a shuffle at every size.
     """
     total = groups.agg(F.sum("n")).first()[0] or 0
     large = F.col("n") > max(1_000, total // 10_000)
     few = F.broadcast(groups.where(large))
-    return rows.join(few, on).unionByName(rows.join(few.select(on), on, "left_anti").join(groups.where(~large), on))
+    return rows.join(few, on).unionByName(rows.join(few.select(on), on, "left_anti").join(groups.where(~large).hint("merge"), on))
