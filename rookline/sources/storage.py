@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rookline.sources.inference import infer_schema
+
 # Microsecond timestamps survive a JSON round trip only with an explicit format.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -66,10 +68,10 @@ def write_json_lines(
 def scan_json(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     layout: str = "lines",
 ) -> DataFrame:
-    """Read landed JSON with a declared schema, never inferring.
+    """Read landed JSON with a declared schema; without one, with the schema that most records fit.
 
     ``layout`` must be stated: 'lines' reads one record per line (splittable),
     'array' reads files that each hold one JSON array of records. Reading one
@@ -77,7 +79,7 @@ def scan_json(
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
-    reader = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(schema or infer_schema(spark, path, layout)).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
     if layout == "array":
         reader = reader.option("multiLine", "true")
     return reader.json(path)
