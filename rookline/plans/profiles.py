@@ -217,11 +217,14 @@ def extend_profile_history(spark: SparkSession, folder: str, profiles: DataFrame
     new = stored(profile_states(profiles.join(F.broadcast(runs), "run_id", "left_anti")).withColumn("bucket", bucket), "new-states")  # one row per run
     touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most HISTORY_BUCKETS
     if touched:
-        old = scan_written(spark, versions, f"{VERSIONS}, bucket int").where(F.col("bucket").isin(touched))
-        players = new.select("player_id").distinct()
-        again = known.where(F.col("bucket").isin(touched)).join(players, "player_id", "left_semi").unionByName(new)
-        made = state_versions(again.drop("bucket")).withColumn("bucket", bucket)
-        merged = stored(old.join(players, "player_id", "left_anti").unionByName(made), "new-versions")
+        if known.isEmpty():
+            merged = state_versions(new.drop("bucket")).withColumn("bucket", bucket)
+        else:
+            old = scan_written(spark, versions, f"{VERSIONS}, bucket int").where(F.col("bucket").isin(touched))
+            players = new.select("player_id").distinct()
+            again = known.where(F.col("bucket").isin(touched)).join(players, "player_id", "left_semi").unionByName(new)
+            kept = old.join(players, "player_id", "left_anti")
+            merged = stored(kept.unionByName(state_versions(again.drop("bucket")).withColumn("bucket", bucket)), "new-versions")
         merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(versions)
         new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(states)
     return scan_written(spark, versions, f"{VERSIONS}, bucket int").drop("bucket")
