@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rookline.ingest.crawl import STEPS, Answer, Bronze, crawl, profile_rows, recorded_answers, stats_rows, title_codes
 from rookline.plans.crawl import effective_runs
 from rookline.plans.gold import country_summary, publish_gold
-from rookline.plans.runs import merge_runs
+from rookline.plans.runs import merge_runs, untouched_silver
 from rookline.plans.silver import players_silver
 from rookline.plans.timeline import silver_at, version_counts, with_step
 from rookline.schemas import GOLD_COLUMNS
@@ -87,7 +87,8 @@ def catch_up(spark: SparkSession, tables: str, folder: str, answer: Answer | Non
 
     dates = sorted(days)
     known = [last["run_date"]] if last is not None else []
-    gold = country_summary(silver_at(versions, known + dates), "at").withColumnRenamed("at", "run_date")
+    every_row = versions.union(untouched_silver(versions, path))
+    gold = country_summary(silver_at(every_row, known + dates), "at").withColumnRenamed("at", "run_date")
     gold.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(f"{path}/gold")
     gold = scan_written(spark, f"{path}/gold", gold.schema)
 

@@ -2,7 +2,8 @@
 
 Between calls, silver is kept as three tables with one row per player or username: the
 best profile of each player and username, the newest stats of each username, and the
-silver rows. New runs are merged into these without rereading the history behind them.
+silver rows. New runs are merged into the buckets of these that they touch, without
+rereading the history behind them.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from rookline.plans.crawl import effective_runs
 from rookline.plans.gold import country_summary, publish_gold
 from rookline.plans.silver import clean_profiles, flatten_stats, players_silver
 from rookline.plans.timeline import PROFILE_ROW, STATS_ROW, profile_versions, silver_versions, stats_versions, version_counts
-from rookline.schemas import PROFILE, SILVER_COLUMNS, STATS_SNAPSHOT
-from rookline.sources import fresh_dir, read_table, scan_json, scan_parquet, scan_written, work_dir, write_json_lines, write_parquet
+from rookline.schemas import PROFILE, SILVER, SILVER_COLUMNS, STATS_SNAPSHOT
+from rookline.sources import buckets_in, fresh_dir, read_buckets, read_table, scan_json, scan_parquet, scan_written, work_dir, write_buckets, write_json_lines, write_parquet
 
 LOG = "run_id long, inserted long, updated long, players long"
 
@@ -28,26 +29,50 @@ def run_ids(profiles: DataFrame, stats: DataFrame) -> list[int]:
 
 
 def merge_runs(state: str | None, profiles: DataFrame, stats: DataFrame, path: str) -> DataFrame:
-    """Write the state tables after ``profiles`` and ``stats`` (with ``at``) below ``path``; return all silver versions since.
+    """Write the state tables after ``profiles`` and ``stats`` (with ``at``) below ``path``; return silver versions since.
 
-    ``state`` is the folder of the state before, None for none. Its rows are the oldest
+    ``state`` is the folder of the state before, None for none. Only the buckets of the
+    usernames in the new rows, and of the players that bear them, are read and written anew;
+    the versions are those of the players in these buckets. Rows of the state are the oldest
     versions. Merging rows that the state already holds changes nothing.
     """
-    p, s = clean_profiles(profiles, "at").select(*PROFILE_ROW), flatten_stats(stats, "at").select(*STATS_ROW)
-    if state is not None:
-        p = p.union(scan_parquet(profiles.sparkSession, f"{state}/profiles").select(*PROFILE_ROW))
-        s = s.union(scan_parquet(stats.sparkSession, f"{state}/stats").select(*STATS_ROW))
+    spark = profiles.sparkSession
+    before = lambda name: None if state is None else f"{state}/{name}"
+    rows = {"profiles": clean_profiles(profiles, "at").select(*PROFILE_ROW), "stats": flatten_stats(stats, "at").select(*STATS_ROW)}
+    names = rows["profiles"].select("username").union(rows["stats"].select("username")).where("username is not null")
+    touched = F.col("bucket").isin(buckets_in(names, ["username"]))
     written = {}
-    for name, versions in (("profiles", profile_versions(p)), ("stats", stats_versions(s))):
-        write_parquet(versions, f"{path}/versions/{name}")
-        written[name] = scan_parquet(profiles.sparkSession, f"{path}/versions/{name}")
-        write_parquet(written[name].where("until is null").withColumnRenamed("since", "at").drop("until"), f"{path}/{name}")
-    write_parquet(silver_versions(written["profiles"], written["stats"]), f"{path}/versions/silver")
-    versions = scan_parquet(profiles.sparkSession, f"{path}/versions/silver")
-    write_parquet(versions.where("until is null").select(*SILVER_COLUMNS), f"{path}/silver")
+    for name, versions in (("profiles", profile_versions), ("stats", stats_versions)):
+        held = read_buckets(spark, before(name), rows[name].schema, touched)
+        write_parquet(versions(rows[name].union(held)), f"{path}/versions/{name}")
+        written[name] = scan_parquet(spark, f"{path}/versions/{name}")
+        write_buckets(still_held(written[name]), ["username"], f"{path}/{name}", before(name))
+    players = F.col("bucket").isin(buckets_in(written["profiles"], ["player_id"]))
+    found = silver_versions(written["profiles"], written["stats"])
+    held = read_buckets(spark, before("silver"), still_held(found).schema, players)
+    write_parquet(silver_versions(written["profiles"], written["stats"], held), f"{path}/versions/silver")
+    versions = scan_parquet(spark, f"{path}/versions/silver")
+    write_buckets(still_held(versions), ["player_id"], f"{path}/silver", before("silver"))
     return versions
 
 
+def still_held(versions: DataFrame) -> DataFrame:
+    """The current version of every key, with the step since which it holds as ``at``."""
+    return versions.where("until is null").withColumnRenamed("since", "at").drop("until")
+
+
+def untouched_silver(versions: DataFrame, path: str) -> DataFrame:
+    """Silver rows in buckets that the merge into ``path`` left alone, in the form of its ``versions``."""
+    schema = still_held(versions).schema
+    rows = read_buckets(versions.sparkSession, f"{path}/silver", schema, ~F.col("folder").startswith(f"{path}/"))
+    return rows.withColumnRenamed("at", "since").withColumn("until", F.lit(None).cast(versions.schema["until"].dataType)).select(*versions.columns)
+
+
+def merged_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The whole silver table after the merge into ``path``."""
+    return read_buckets(spark, f"{path}/silver", SILVER).select(*SILVER_COLUMNS)
+
+
 def incremental_silver(spark: SparkSession, profiles: DataFrame, stats: DataFrame, folder: str) -> DataFrame:
     """Bring the silver kept in ``folder`` up to the last run, and return its log: per run, players inserted, updated and in all.
 
@@ -75,7 +100,7 @@ def incremental_silver(spark: SparkSession, profiles: DataFrame, stats: DataFram
 def current_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table after the last run in the log of ``folder``."""
     last = scan_written(spark, f"{folder}/*/log", LOG).agg(F.max("run_id")).first()[0]
-    return scan_parquet(spark, f"{folder}/{last}/silver")
+    return merged_silver(spark, f"{folder}/{last}")
 
 
 def silver_upsert_merge(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from rookline.sources import read_table, scan_written, work_dir
 
 FETCH_ORDER = ["_last_online_epoch", "_fetched_micros"]
 PROFILE_ROW = [*PROFILE_OUTPUT_COLUMNS, *FETCH_ORDER, "at"]
+SILVER_ROW = [*SILVER_COLUMNS, "snapshot_time", *FETCH_ORDER, "at"]
 STATS_ROW = ["username", "snapshot_time", *STATS_OUTPUT_COLUMNS, "at"]
 
 
@@ -57,12 +58,16 @@ def stats_versions(rows: DataFrame) -> DataFrame:
     return best_so_far(rows.where(F.col("username").isNotNull()), ["username"], orders, [c for c in STATS_ROW if c not in ("username", "at")])
 
 
-def silver_versions(profiles: DataFrame, stats: DataFrame) -> DataFrame:
-    """Every version of every silver row, from the results of ``profile_versions`` and ``stats_versions``."""
+def silver_versions(profiles: DataFrame, stats: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Every version of every silver row, from the results of ``profile_versions`` and ``stats_versions``.
+
+    ``held`` are silver rows (``SILVER_ROW``) that held before the oldest of these.
+    """
     p = profiles.withColumnsRenamed({"since": "_from", "until": "_to"})
     overlap = (F.col("_to").isNull() | (F.col("since") < F.col("_to"))) & (F.col("until").isNull() | (F.col("_from") < F.col("until")))
-    joined = p.join(stats, "username").where(overlap).withColumn("at", F.greatest("_from", "since"))
-    return best_so_far(joined, ["player_id"], silver_order(), [c for c in SILVER_COLUMNS if c != "player_id"])
+    joined = p.join(stats, "username").where(overlap).withColumn("at", F.greatest("_from", "since")).select(*SILVER_ROW)
+    rows = joined if held is None else joined.union(held.select(*SILVER_ROW))
+    return best_so_far(rows, ["player_id"], silver_order(), [c for c in SILVER_ROW if c not in ("player_id", "at")])
 
 
 def silver_timeline(profiles: DataFrame, stats: DataFrame) -> DataFrame:

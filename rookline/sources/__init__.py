@@ -1,5 +1,6 @@
 """Table, JSON and Parquet I/O and the SQL catalog."""
 
+from rookline.sources.buckets import buckets_in, merge_buckets, read_buckets, write_buckets
 from rookline.sources.catalog import publish_table
 from rookline.sources.storage import (
     dense_index,
@@ -14,9 +15,12 @@ from rookline.sources.storage import (
 from rookline.sources.tables import fresh_dir, read_table, shared_dir, stored, table_path, work_dir
 
 __all__ = [
+    "buckets_in",
     "dense_index",
     "fresh_dir",
+    "merge_buckets",
     "publish_table",
+    "read_buckets",
     "read_table",
     "scan_json",
     "scan_parquet",
@@ -25,6 +29,7 @@ __all__ = [
     "stored",
     "table_path",
     "work_dir",
+    "write_buckets",
     "write_json_arrays",
     "write_json_batches",
     "write_json_lines",

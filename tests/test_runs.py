@@ -107,7 +107,7 @@ def test_merging_a_run_again_changes_nothing(spark, odd, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     runs.merge_runs(None, profiles, stats, once)
     runs.merge_runs(once, profiles.where(last), stats.where(last), twice)
-    assert sorted(map(str, spark.read.parquet(f"{once}/silver").collect())) == sorted(map(str, spark.read.parquet(f"{twice}/silver").collect()))
+    assert sorted(map(str, runs.merged_silver(spark, once).collect())) == sorted(map(str, runs.merged_silver(spark, twice).collect()))
 
 
 def test_country_history_equals_a_summary_per_date(spark, odd, tmp_path):
