@@ -8,6 +8,8 @@ rereading the history behind them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +19,10 @@ from rookline.plans.gold import country_summary, publish_gold
 from rookline.plans.silver import clean_profiles, flatten_stats, players_silver
 from rookline.plans.timeline import PROFILE_ROW, STATS_ROW, profile_versions, silver_versions, stats_versions, version_counts
 from rookline.schemas import PROFILE, SILVER, SILVER_COLUMNS, STATS_SNAPSHOT
-from rookline.sources import buckets_in, fresh_dir, read_buckets, read_table, scan_json, scan_parquet, scan_written, work_dir, write_buckets, write_json_lines, write_parquet
+from rookline.sources import buckets_in, read_buckets, read_table, scan_json, scan_parquet, scan_written, work_dir, write_buckets, write_json_lines, write_parquet
 
 LOG = "run_id long, inserted long, updated long, players long"
+LANDED = "run_id long, run_date date"
 
 
 def run_ids(profiles: DataFrame, stats: DataFrame) -> list[int]:
@@ -211,8 +214,9 @@ def daily_refresh(
     Configuration is validated before any work. Bronze is JSON Lines
     partitioned by run date; only the folder of D is replaced, and it is replaced
     whole, so a stopped run leaves nothing behind even if its rerun landed no rows.
-    ``backfill`` lands all earlier dates first, for a new output folder. Silver and
-    gold are overwritten whole from the runs that count.
+    ``backfill`` first lands the earlier dates that the output folder lacks, or holds from a run that
+    no longer counts. Silver is overwritten whole from the runs that count. Gold is written to a folder
+    of its own before the table points to it, so readers always find whole files.
     """
     if not tables_root or not output_root:
         raise ValueError("tables_root and output_root must both be configured")
@@ -221,18 +225,25 @@ def daily_refresh(
         run_date = runs.agg(F.max("run_date")).first()[0]
     counted = counted_runs(runs, run_date)
     out = output_root.rstrip("/")
+    landed = scan_written(spark, f"{out}/bronze/landed", LANDED)
+    due = counted.join(landed, ["run_id", "run_date"], "left_anti") if backfill else counted.where("false")
+    due = [tuple(r) for r in due.where(F.col("run_date") != F.lit(run_date)).select("run_id", "run_date").collect()]  # one small row per date
     for table, layer in (("profiles", "profiles"), ("stats_snapshots", "stats")):
-        rows = read_table(spark, tables_root, table).join(counted, "run_id", "inner")
-        if backfill:
-            write_json_lines(rows.where(F.col("run_date") < F.lit(run_date)), f"{out}/bronze/{layer}", partition_by=["run_date"])
-        today = rows.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+        rows = read_table(spark, tables_root, table)
+        if due:
+            earlier = rows.join(F.broadcast(spark.createDataFrame(due, LANDED)), "run_id")
+            write_json_lines(earlier, f"{out}/bronze/{layer}", partition_by=["run_date"])
+        today = rows.join(counted.where(F.col("run_date") == F.lit(run_date)).select("run_id"), "run_id", "left_semi")
         write_json_lines(today, f"{out}/bronze/{layer}/run_date={run_date}", whole=True)
+    done = counted.where(F.col("run_date") == F.lit(run_date)).select("run_id", "run_date").union(spark.createDataFrame(due, LANDED))
+    done.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{out}/bronze/landed")
     counted_ids = counted.select("run_id")
     bronze_profiles = scan_json(spark, f"{out}/bronze/profiles", _with_run_date(PROFILE), "lines").join(counted_ids, "run_id", "left_semi")
     bronze_stats = scan_json(spark, f"{out}/bronze/stats", _with_run_date(STATS_SNAPSHOT), "lines").join(counted_ids, "run_id", "left_semi")
     write_parquet(players_silver(bronze_profiles, bronze_stats), f"{out}/silver/players")
-    write_parquet(country_summary(scan_parquet(spark, f"{out}/silver/players")), f"{out}/gold/stats_by_country")
-    return publish_gold(spark, f"{out}/gold/stats_by_country")
+    gold = f"{out}/gold/run_date={run_date}/{uuid.uuid4().hex}"
+    write_parquet(country_summary(scan_parquet(spark, f"{out}/silver/players")), gold)
+    return publish_gold(spark, gold)
 
 
 def _with_run_date(schema):
@@ -240,5 +251,5 @@ def _with_run_date(schema):
 
 
 def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
-    """Daily refresh for the latest run date over the tables under ``root``."""
-    return daily_refresh(spark, root, fresh_dir(spark, "daily"), backfill=True)
+    """Daily refresh for the latest run date over the tables under ``root``; dates landed by earlier calls stay."""
+    return daily_refresh(spark, root, work_dir(spark, "daily", root), backfill=True)

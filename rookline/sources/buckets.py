@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rookline.sources.storage import scan_written
 
-BUCKETS = 32
+BUCKETS = 16
 PLACES = "bucket int, folder string"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from rookline.functions import is_json_object, parse_json
 from rookline.ingest.landing import land_bronze
 from rookline.operators import approx_distinct
+from rookline.plans import runs
 from rookline.plans.modeling import identity_components
 from rookline.plans.runs import daily_refresh
 from rookline.sources import read_table
@@ -80,3 +81,20 @@ def test_approximate_distinct_is_exact_for_small_groups(spark):
     rows = spark.range(60_000).selectExpr("id % 3 as k", "if(id % 3 = 0, id % 5000, if(id % 3 = 1, id, null)) as v")
     got = {r["k"]: r["n"] for r in approx_distinct(rows, ["k"], "v", "n").collect()}
     assert got[0] == 5000 and got[2] == 0 and abs(got[1] - 20_000) < 1_000
+
+
+def test_daily_refresh_lands_only_dates_it_lacks(spark, tmp_path, tiny, monkeypatch):
+    days = sorted(r[0] for r in read_table(spark, tiny, "crawl_runs").select("run_date").distinct().collect())
+    out = str(tmp_path / "out")
+    daily_refresh(spark, tiny, out, days[-3], backfill=True)
+    landed = []
+    write = runs.write_json_lines
+
+    def noted(rows, path, **options):
+        landed.append({r[0] for r in rows.select("run_date").distinct().collect()} if "partition_by" in options else path[-10:])
+        write(rows, path, **options)
+
+    monkeypatch.setattr(runs, "write_json_lines", noted)
+    got = sorted(map(str, daily_refresh(spark, tiny, out, days[-1], backfill=True).collect()))
+    assert landed == [{days[-2]}, str(days[-1])] * 2
+    assert got == sorted(map(str, daily_refresh(spark, tiny, str(tmp_path / "clean"), days[-1], backfill=True).collect()))
