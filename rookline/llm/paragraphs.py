@@ -4,7 +4,8 @@ A paragraph is a long line of text, or consecutive shorter lines up to a blank o
 in text that is wrapped at a fixed width. Its five-word shingles are hashed to
 ``BANDS`` bands of ``ROWS`` minima each. Paragraphs that agree in a band share a bucket.
 Each is compared with two representatives of its buckets, by the exact Jaccard
-likeness of their shingles; further rounds draw other representatives.
+likeness of their shingles; a further round draws other representatives. Members that
+are still not connected are compared where their differences from a representative agree.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookline.llm.texts import join_by_size, with_text_columns
@@ -86,6 +87,49 @@ def shingled(texts: list[str]) -> list[tuple]:
     return found.per_text(found.names().view(np.int64).tolist(), sets)
 
 
+def alike(pairs: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
+    """Those of the pairs (``paragraph``, ``leader``) whose shingles have at least that Jaccard likeness."""
+    other = sets.select(F.col("paragraph").alias("leader"), F.col("shingles").alias("theirs"))
+    common = F.size(F.array_intersect("shingles", "theirs"))
+    close = common >= likeness * (F.size("shingles") + F.size("theirs") - common)
+    return pairs.join(sets, "paragraph").join(other, "leader").where(close).select("paragraph", "leader")
+
+
+def possible_pairs(rest: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
+    """Pairs (``paragraph``, ``leader``) that can be alike, of those in ``rest`` with one representative ``a``.
+
+    ``rest`` also has ``known``, the component found so far; pairs within one are left out.
+    Each set is described by its differences from the representative's: what only one of the
+    two has. Two sets that are alike have a difference in common, unless both are alike to the
+    representative and so connected. If all differences are sorted by one order, those before the
+    first common one set the two sets apart, and their number is bounded by the likeness. The
+    rarest come first, so few paragraphs meet, even if all are edits of one text.
+    """
+    first = sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("theirs"))
+    differences = F.concat(F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles"))
+    each = rest.join(sets, "paragraph").join(first, "a").select("a", "paragraph", "known", F.size("shingles").alias("size"), differences.alias("differences"))
+    each = each.select("a", "paragraph", "known", "size", F.size("differences").alias("all"), F.explode("differences").alias("difference"))
+    each = stored(each.withColumn("difference", F.xxhash64("a", "difference")), "differences")
+    groups = each.groupBy("difference").agg(F.min("known").alias("least"), F.max("known").alias("most"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.where("least != most").select("difference", "n"), "shared-differences")
+    shared = F.array_sort(F.collect_list(F.struct("n", "difference")))  # bounded by the lengths of two paragraphs
+    placed = join_by_size(each, groups, "difference").groupBy("a", "paragraph", "known", "size", "all").agg(shared.alias("shared"))
+    placed = placed.select("paragraph", "known", "size", (F.col("all") - F.size("shared")).alias("apart"), F.posexplode("shared.difference").alias("at", "difference"))
+    placed = placed.select("difference", "paragraph", "known", "size", (F.col("apart") + F.col("at")).alias("before"))
+    placed = stored(placed.where(F.col("before") <= (1 / likeness - 1) * F.col("size") + 1e-6), "rarest-differences")
+    other = placed.select("difference", *[F.col(c).alias(f"other_{c}") for c in ("paragraph", "known", "size", "before")])
+    near = F.col("before") + F.col("other_before") <= (1 - likeness) / (1 + likeness) * (F.col("size") + F.col("other_size")) + 1e-6
+    met = placed.join(other.hint("merge"), "difference").where(near & (F.col("known") < F.col("other_known")))
+    return met.select("paragraph", F.col("other_paragraph").alias("leader")).distinct()
+
+
+def unconnected(members: DataFrame, *more: Column) -> DataFrame:
+    """Members of buckets that hold several components (``known``), with ``more`` aggregates of their bucket."""
+    groups = members.groupBy("bucket").agg(*more, F.min("known").alias("least"), F.max("known").alias("most"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.where("least != most").drop("least", "most"), "unconnected-buckets")
+    return stored(join_by_size(members, groups, "bucket").drop("n"), "unconnected")
+
+
 def connected_paragraphs(members: DataFrame, sets: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     """Component of every paragraph that is close to another one in a bucket (``node``, ``component``).
 
@@ -94,34 +138,26 @@ def connected_paragraphs(members: DataFrame, sets: DataFrame, likeness: float =
     order drawn for the round, represent it, and all others are compared with them. So
     comparisons grow with the members, not with the pairs of a bucket. As all buckets
     use one order, a group of near copies mostly has the same representatives in all of
-    them. Members that are known to be connected are not compared again.
+    them. Members that are known to be connected are not compared again, nor are former
+    representatives. What the rounds leave unconnected in a bucket is compared through
+    ``possible_pairs``, so no close pair of a bucket is missed.
     """
-    left, links = members.withColumn("known", F.col("paragraph")), None
-    for i, draw in enumerate(REPRESENTATIVES):
+    left = members.select("bucket", "paragraph", F.col("paragraph").alias("known"))
+    links = members.select("paragraph", F.col("paragraph").alias("leader")).where("false")
+    for draw in REPRESENTATIVES:
         place = F.col("paragraph").bitwiseXOR(F.lit(draw))
-        ends = left.groupBy("bucket").agg(
-            F.min(place).bitwiseXOR(F.lit(draw)).alias("a"),
-            F.max(place).bitwiseXOR(F.lit(draw)).alias("b"),
-            F.min("known").alias("least"),
-            F.max("known").alias("most"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        ends = stored(ends.where("least != most").select("bucket", "a", "b", "n"), "representatives")
-        if ends.isEmpty():
-            break
-        left = stored(join_by_size(left, ends, "bucket"), "unconnected")
+        left = unconnected(left, F.min(place).bitwiseXOR(F.lit(draw)).alias("a"), F.max(place).bitwiseXOR(F.lit(draw)).alias("b"))
+        if left.isEmpty():
+            return connected_components(links)
         pairs = left.select("paragraph", F.explode(F.array("a", "b")).alias("leader")).where("leader != paragraph").distinct()
-        one = pairs.join(sets, "paragraph")
-        other = sets.select(F.col("paragraph").alias("leader"), F.col("shingles").alias("theirs"))
-        common = F.size(F.array_intersect("shingles", "theirs"))
-        close = common >= likeness * (F.size("shingles") + F.size("theirs") - common)
-        new = stored(one.join(other, "leader").where(close).select("paragraph", "leader"), "close-paragraphs")
-        links = new if links is None else links.union(new)
-        if i + 1 < len(REPRESENTATIVES):
-            labels = stored(connected_components(links).select(F.col("node").alias("paragraph"), F.col("component").alias("label")), "known")
-            left = left.select("bucket", "paragraph").join(labels, "paragraph", "left").select("bucket", "paragraph", F.coalesce("label", "paragraph").alias("known"))
-    none = members.select(F.col("paragraph").alias("node"), F.col("paragraph").alias("component")).where("false")
-    return none if links is None else connected_components(links)
+        links = links.union(stored(alike(pairs, sets, likeness), "close-paragraphs"))
+        labels = stored(connected_components(links).select(F.col("node").alias("paragraph"), F.col("component").alias("label")), "known")
+        left = left.where("paragraph != a and paragraph != b").join(labels, "paragraph", "left")
+        left = left.select("bucket", "paragraph", F.coalesce("label", "paragraph").alias("known"), F.col("a").alias("compared"))
+    rest = stored(unconnected(left).select(F.col("compared").alias("a"), "paragraph", "known").distinct(), "rest")
+    if not rest.isEmpty():
+        links = links.union(stored(alike(possible_pairs(rest, sets, likeness), sets, likeness), "close-paragraphs"))
+    return connected_components(links)
 
 
 def near_paragraphs(docs: DataFrame, key: str = "key", text: str = "text") -> DataFrame:

@@ -156,6 +156,29 @@ def test_comparisons_grow_with_the_members_of_a_bucket(spark):
     assert {(r["node"], r["component"]) for r in made.collect()} == {(p, i) for i in range(50) for p in (i, 1000 + i)}
 
 
+def test_no_close_pair_of_a_bucket_is_missed(spark):
+    # Made-up edits of a few texts in one bucket, many of them just too unlike to be linked.
+    draw, sets = random.Random(4), []
+    for base in range(0, 6000, 1000):
+        for i in range(50):
+            size, at = draw.randrange(70, 110), [draw.randrange(65) for _ in range(draw.randrange(4))]
+            edits = {a + j for a in at for j in range(5)}
+            sets.append({base + j if j not in edits else draw.getrandbits(40) for j in range(size)})
+    sets += [set(range(10_000 + 100 * i, 10_080 + 100 * i)) for i in range(40)]
+    sets += [{*range(10_000 + 100 * i, 10_075 + 100 * i)} for i in range(20)]
+    names = [draw.getrandbits(63) - 2**62 for _ in sets]
+    root = list(names)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and root[i] != root[j]:
+                low, high = sorted([root[i], root[j]])
+                root = [low if r == high else r for r in root]
+    members = spark.createDataFrame([(1, n) for n in names], "bucket long, paragraph long")
+    made = paragraphs.connected_paragraphs(members, spark.createDataFrame([(n, list(s)) for n, s in zip(names, sets)], "paragraph long, shingles array<long>"))
+    expected = {(n, r) for n, r in zip(names, root) if root.count(r) > 1}
+    assert {(r["node"], r["component"]) for r in made.collect()} == expected and 100 < len(expected) < len(sets)
+
+
 def test_tables_without_texts(spark):
     for rows in ([], [(1, None), (2, "")]):
         got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
