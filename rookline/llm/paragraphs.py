@@ -81,10 +81,16 @@ def banded(texts: list[str]) -> list[tuple]:
     return found.per_text(found.names().view(np.int64).tolist(), found.starts.tolist(), found.ends.tolist(), found.buckets().view(np.int64).tolist())
 
 
-def shingled(texts: list[str]) -> list[tuple]:
-    found = Paragraphs(texts)
-    sets = [np.unique(found.shingles[a:b]).view(np.int64).tolist() for a, b in zip(found.first, found.first[1:])]
-    return found.per_text(found.names().view(np.int64).tolist(), sets)
+def shingled(texts: list[str], wanted: list[list[int]]) -> list[tuple[list[int], list[list[int]]]]:
+    """Per text: those of its ``wanted`` paragraphs that stand in it, and the distinct shingles of each."""
+    found, out = Paragraphs(texts), []
+    names = found.names().view(np.int64).tolist()
+    for a, b, sought in zip(found.bounds, found.bounds[1:], wanted):
+        places = {name: i for i, name in enumerate(names[a:b], a)}
+        here = [name for name in sought if name in places]
+        ranges = [found.first[places[name] : places[name] + 2] for name in here]
+        out.append((here, [np.unique(found.shingles[low:high]).view(np.int64).tolist() for low, high in ranges]))
+    return out
 
 
 def alike(pairs: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
@@ -160,11 +166,12 @@ def connected_paragraphs(members: DataFrame, sets: DataFrame, likeness: float =
     return connected_components(links)
 
 
-def near_paragraphs(docs: DataFrame, key: str = "key", text: str = "text") -> DataFrame:
-    """Paragraphs that also stand, equal or nearly so, in another document.
+def possible_repeats(docs: DataFrame, key: str = "key", text: str = "text") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What banding alone tells of the paragraphs in ``docs``.
 
-    Returns ``key``, the paragraph's word positions ``start`` and ``end`` (exclusive),
-    and ``first``, the smallest key of a document with a paragraph of its component.
+    Returns all paragraphs (``key``, ``paragraph``, ``start``, ``end``), the members of shared
+    buckets (``bucket``, ``paragraph``), and for each member one document to read it from
+    (``paragraph``, ``key``).
     """
     found = with_text_columns(
         docs, lambda: banded, "names array<long>, starts array<int>, ends array<int>, buckets array<array<long>>", text, keep=[key]
@@ -178,13 +185,28 @@ def near_paragraphs(docs: DataFrame, key: str = "key", text: str = "text") -> Da
     shared = stored(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-buckets")
     members = stored(join_by_size(spread, shared, "bucket").drop("n"), "bucket-members")
     named = stored(members.select("paragraph").distinct().join(once.select("paragraph", "key"), "paragraph"), "candidate-paragraphs")
-    texts = docs.join(named.select(F.col("key").alias(key)).distinct(), key, "left_semi")
-    sets = with_text_columns(texts, lambda: shingled, "names array<long>, sets array<array<long>>", text, keep=[])
-    sets = sets.select(F.inline(F.arrays_zip(F.col("names").alias("paragraph"), F.col("sets").alias("shingles"))))
-    sets = stored(sets.join(named.select("paragraph"), "paragraph", "left_semi").dropDuplicates(["paragraph"]), "shingles")
+    return found.drop("buckets"), members, named
+
+
+def repeats_among(found: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``near_paragraphs`` from the results of ``possible_repeats`` and the ``shingles`` of each member ``paragraph``."""
+    sets = stored(sets.dropDuplicates(["paragraph"]), "shingles")
     labels = connected_paragraphs(members, sets)
-    placed = found.select("key", "paragraph", "start", "end").join(labels.withColumnRenamed("node", "paragraph"), "paragraph", "left")
+    placed = found.join(labels.withColumnRenamed("node", "paragraph"), "paragraph", "left")
     placed = stored(placed.select("key", "start", "end", F.coalesce("component", "paragraph").alias("paragraph")), "placed-paragraphs")
     firsts = placed.groupBy("paragraph").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts.where("first != last").drop("last"), "first-documents")
     return join_by_size(placed, firsts, "paragraph").select("key", "first", "start", "end")
+
+
+def near_paragraphs(docs: DataFrame, key: str = "key", text: str = "text") -> DataFrame:
+    """Paragraphs that also stand, equal or nearly so, in another document.
+
+    Returns ``key``, the paragraph's word positions ``start`` and ``end`` (exclusive),
+    and ``first``, the smallest key of a document with a paragraph of its component.
+    """
+    found, members, named = possible_repeats(docs, key, text)
+    wanted = named.groupBy(F.col("key").alias(key)).agg(F.collect_list("paragraph").alias("wanted"))  # bounded by a document's length
+    texts = docs.join(wanted.hint("merge"), key)  # grows with the documents, so it is never broadcast
+    sets = with_text_columns(texts, lambda: shingled, "paragraph array<long>, shingles array<array<long>>", text, keep=["wanted"], beside="wanted")
+    return repeats_among(found, members, sets.select(F.inline(F.arrays_zip("paragraph", "shingles"))))

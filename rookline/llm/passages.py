@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookline.llm.paragraphs import TABLE, near_paragraphs
+from rookline.llm.paragraphs import TABLE, possible_repeats, repeats_among, shingled
 from rookline.llm.texts import join_by_size, with_text_columns
 from rookline.llm.words import split_words, window_hashes
 from rookline.operators.components import connected_components
@@ -68,6 +68,16 @@ def runs_at_edges(texts: list[str], hits: list[list[dict]], span: int, step: int
     return out
 
 
+def looked_up(texts: list[str], sought: list[dict], span: int, step: int) -> list[tuple]:
+    """Per text: ``runs_at_edges`` of its ``hits``, and ``shingled`` for its ``paragraphs``."""
+    out: list[tuple] = [()] * len(texts)
+    for name, look in (("hits", lambda some, hits: runs_at_edges(some, hits, span, step)), ("paragraphs", shingled)):
+        at = [i for i, x in enumerate(sought) if x[name]]
+        made = dict(zip(at, look([texts[i] for i in at], [sought[i][name] for i in at]) if at else []))
+        out = [x + made.get(i, ([], [])) for i, x in enumerate(out)]
+    return out
+
+
 def shared_runs(runs: DataFrame) -> DataFrame:
     """Runs (``key``, ``hashes``, ``starts``) that stand in several documents, with the ``first`` of these."""
     groups = runs.groupBy("hashes").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count(F.lit(1)).alias("n"))
@@ -92,17 +102,22 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
     runs = stored(runs.select("key", F.inline(F.arrays_zip("hashes", "starts"))), "runs")
     inside = stored(shared_runs(runs), "hits-of-runs")
-    hits_of = inside.groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("hits"))  # bounded by a document's length
-    at_edges = with_text_columns(
-        whole.join(hits_of.hint("merge"), "key"),  # grows with the documents, so it is never broadcast
-        lambda: lambda texts, hits: runs_at_edges(texts, hits, span, step),
-        "hashes array<long>, starts array<int>",
-        keep=["key", "hits"],
-        beside="hits",
+    found, members, candidates = possible_repeats(whole)
+    # Moving whole texts costs the most disk, so one join brings each text all that is to be looked up in it.
+    sought = inside.select("key", F.struct("start", "n").alias("hit")).unionByName(candidates, allowMissingColumns=True)
+    sought = sought.groupBy("key").agg(F.struct(F.collect_set("hit").alias("hits"), F.collect_set("paragraph").alias("paragraphs")).alias("sought"))  # bounded by a document's length
+    again = with_text_columns(
+        whole.join(sought.hint("merge"), "key"),  # grows with the documents, so it is never broadcast
+        lambda: lambda texts, sought: looked_up(texts, sought, span, step),
+        "hashes array<long>, starts array<int>, paragraph array<long>, shingles array<array<long>>",
+        keep=["key", "sought"],
+        beside="sought",
     )
-    more = shared_runs(stored(at_edges.select("key", F.inline(F.arrays_zip("hashes", "starts"))), "runs-at-edges"))
+    again = stored(again.drop("sought"), "looked-up")
+    more = shared_runs(again.select("key", F.inline(F.arrays_zip("hashes", "starts"))))
     inside = inside.union(more.select(inside.columns)).select("key", "first", "start", (F.col("start") + span).alias("end"))
-    hits = stored(near_paragraphs(whole).union(inside), "hits")
+    near = repeats_among(found, members, again.select(F.inline(F.arrays_zip("paragraph", "shingles"))))
+    hits = stored(near.union(inside), "hits")
     groups = connected_components(hits.select("key", "first").distinct())
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))  # bounded by a document's length
     later = hits.where("key != first").groupBy("key").agg(spans.alias("spans"))

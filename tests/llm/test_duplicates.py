@@ -138,6 +138,24 @@ def test_edited_paragraphs_are_whole_repeats(spark):
     assert {(r["doc_id"], r["component_id"], r["n_repeated"]) for r in got} == {(i, 0, 120 if i else 0) for i in range(4)}
 
 
+def test_whole_texts_are_joined_once(spark, monkeypatch):
+    # A join moves every text through a shuffle, so it needs as much disk as the texts.
+    joined, real = [], passages.with_text_columns
+
+    def noted(docs, *args, **more):
+        joined.append("Join" in docs._jdf.queryExecution().analyzed().toString())
+        return real(docs, *args, **more)
+
+    for module in (paragraphs, passages):
+        monkeypatch.setattr(module, "with_text_columns", noted)
+    base, shared = words(120, 72), words(50, 73)
+    rows = [(i, f"{words(30, 320 + i)} {shared} {words(30, 330 + i)}\n{edited(base, 120, 40 + i)}") for i in range(3)]
+    rows += [(5, f"{words(60, 340)} {shared}"), (6, edited(base, 120, 90)), (7, words(90, 341))]
+    got = spark.createDataFrame(rows, "doc_id long, text string").transform(passages.repeated_passages).collect()
+    assert {r["doc_id"]: (r["component_id"], r["n_repeated"]) for r in got} == {0: (0, 0), 1: (0, 170), 2: (0, 170), 5: (0, 50), 6: (0, 120), 7: (7, 0)}
+    assert joined.count(True) == 1
+
+
 def test_wrapped_paragraphs_are_whole_repeats(spark):
     # Text wrapped at a fixed width, so that no line is long.
     wrap = lambda text: "\n".join(" ".join(text.split()[i : i + 12]) for i in range(0, len(text.split()), 12))
